@@ -91,14 +91,11 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                 if rule.source != comp.name:
                     continue
                 hits = F.size(F.filter(parts, _occurs(rule.pattern)))
-                assigns.append(F.struct(F.lit(rule.rule_id).alias("rule_id"), hits.cast("long").alias("hits")))
-    decided = (reached.select(F.explode(F.array(*deciders)).alias("rule_id"))
-               .filter(F.col("rule_id").isNotNull())
-               .groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits")))
-    expanded = (reached.select(F.inline(F.array(*assigns)))
-                .groupBy("rule_id").agg(F.sum("hits").alias("hits"))) if assigns else None
-    hits = decided if expanded is None else decided.unionByName(expanded)
-    totals = hits.groupBy("rule_id").agg(F.sum("hits").alias("hits"))
+                assigns.append(F.struct(F.lit(rule.rule_id).cast("long").alias("rule_id"), hits.cast("long").alias("hits")))
+    decided = [F.struct(d.cast("long").alias("rule_id"), F.lit(1).cast("long").alias("hits")) for d in deciders]
+    totals = (reached.select(F.inline(F.array(*(decided + assigns))))
+              .filter(F.col("rule_id").isNotNull())
+              .groupBy("rule_id").agg(F.sum("hits").alias("hits")))
     rules = S.read_display_rules(spark, tables_dir).select("rule_id", "field", "kind")
     return (rules.join(totals, "rule_id", "left")
             .select("rule_id", "field", "kind", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")))
