@@ -78,15 +78,16 @@ def record_json(record: Column, pack: RulePack) -> Column:
     if rest:
         parts.append(F.to_json(F.struct(*rest), {"ignoreNullFields": "true"}))
     if not parts:
-        return F.lit("{}")
+        return F.when(record.isNotNull(), F.lit("{}"))
     if len(parts) == 1:
-        return parts[0]
+        return F.when(record.isNotNull(), parts[0])
     head, tail = parts
     # Join two serialized objects: drop the first one's closing brace and the
     # second one's opening brace; the optional part may serialize to "{}".
     head_body = head.substr(F.lit(1), F.length(head) - 1)
     tail_body = tail.substr(F.lit(2), F.length(tail))
-    return F.when(tail == F.lit("{}"), head).otherwise(F.concat(head_body, F.lit(","), tail_body))
+    joined = F.when(tail == F.lit("{}"), head).otherwise(F.concat(head_body, F.lit(","), tail_body))
+    return F.when(record.isNotNull(), joined)
 
 
 def serialize_records(cleaned: DataFrame, pack: RulePack, record_col: str = "_rec",
