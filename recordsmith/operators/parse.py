@@ -38,9 +38,13 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     names = pack.consumed if names is None else names
     root = F.col(ROOT)
     staged = df.withColumns({cols.name(MEMBER, n): J.member(root, n) for n in names})
-    staged = staged.withColumn("_nested", J.any_member_nested(J.object_map(root)))
-    typed = staged.withColumns({cols.name(TYPE, n): J.json_type(cols.col(MEMBER, n)) for n in names})
+    # a member can only be an array or object if the text holds '[' or a second '{'
     value = F.col(value_col)
+    n_braces = F.length(value) - F.length(F.replace(value, F.lit("{"), F.lit("")))
+    maybe_nested = (F.instr(value, "[") > 0) | (n_braces > 1)
+    staged = staged.withColumn("_nested", F.when(maybe_nested, J.any_member_nested(J.object_map(root)))
+                               .otherwise(F.lit(False)))
+    typed = staged.withColumns({cols.name(TYPE, n): J.json_type(cols.col(MEMBER, n)) for n in names})
     texts = typed.withColumns({
         cols.name(RAW, n): J.scalar_text(cols.col(MEMBER, n), cols.type(n), value, n) for n in names})
     return texts.drop(*[cols.name(MEMBER, n) for n in names])

@@ -120,9 +120,16 @@ def plan_barrier(df: DataFrame) -> DataFrame:
 
 
 def working_columns(pack: RulePack) -> list[str]:
-    """Per-field working columns a cleaned feed carries: types, texts, expanded texts, resolved values."""
+    """Per-field working columns a cleaned feed carries for later views.
+
+    Types and parsed texts of the composites, texts after expansion of the
+    rule fields, and resolved values of every output leaf; the rest stays
+    inside the cleaning projections.
+    """
     cols = pack.cols
-    out = cols.stage_columns(TYPE) + cols.stage_columns(RAW) + cols.stage_columns(EXPANDED)
+    composites = [c.name for c in pack.composites]
+    out = [cols.name(TYPE, n) for n in composites] + [cols.name(RAW, n) for n in composites]
+    out += [cols.name(EXPANDED, n) for n in pack.rule_fields]
     return out + [cols.name(NORMALIZED, f.name) for f in pack.output_fields]
 
 
