@@ -64,6 +64,12 @@ def clean_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return finish(cleaned, spec)
 
 
+# Reference SQL (DuckDB): the feed exactly as stored.
+READ_LISTING_FEED_SQL = """
+SELECT msg_id, source_partition, source_offset, ingest_ts, key, value FROM listing_feed
+"""
+
+
 def read_listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw feed exactly as stored, read with its declared schema."""
     return S.read_listing_feed(spark, tables_dir)

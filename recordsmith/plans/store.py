@@ -89,6 +89,21 @@ def store_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("key", change.alias("change"), changed.alias("changed_fields"), "found_time")
 
 
+# Reference SQL (DuckDB, tables as views): one row per message id; copies are identical.
+DEDUP_REDELIVERED_SQL = """
+SELECT DISTINCT msg_id, source_partition, source_offset, ingest_ts, key, value
+FROM listing_feed
+"""
+
+# Reference SQL (DuckDB): groups of distinct messages with byte-identical non-empty values.
+CONTENT_DUPLICATES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, value FROM listing_feed WHERE value IS NOT NULL AND value <> '')
+SELECT md5(value) AS value_md5, count(*) AS n_messages, min(msg_id) AS first_msg_id,
+       list_sort(list(msg_id)) AS msg_ids
+FROM m GROUP BY value HAVING count(*) >= 2
+"""
+
+
 def dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message id: redelivered copies removed, resent content kept."""
     return S.read_listing_feed(spark, tables_dir).dropDuplicates(["msg_id"])
