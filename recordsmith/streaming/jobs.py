@@ -184,9 +184,10 @@ def late_scrapes_stream(spark: SparkSession, tables_dir: str, max_lag_s: int = 3
     cleaned = cleaned_stream(spark, tables_dir, spec, FEED_FILE)
     t = VAL.scrape_seconds(spec.pack.cols.norm("FoundTime"))
     lag = VAL.epoch_seconds_floor(F.col("ingest_ts")) - t
-    late = (cleaned.filter(F.col("_rec").isNotNull())
-            .select("msg_id", "key", F.timestamp_seconds(t).alias("scraped_at"), "ingest_ts", lag.alias("lag_s"))
-            .filter(F.col("lag_s").isNotNull() & (F.col("lag_s") > max_lag_s)))
+    # "more than max_lag_s after" compares exact microseconds; lag_s itself is rounded down
+    exact_late = (F.unix_micros(F.col("ingest_ts")) - t * F.lit(1_000_000)) > F.lit(max_lag_s * 1_000_000)
+    late = (cleaned.filter(F.col("_rec").isNotNull() & t.isNotNull() & exact_late)
+            .select("msg_id", "key", F.timestamp_seconds(t).alias("scraped_at"), "ingest_ts", lag.alias("lag_s")))
     return append_and_read(spark, late, "late-scrapes-stream")
 
 
