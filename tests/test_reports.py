@@ -117,3 +117,27 @@ def test_product_clusters_are_connected_components(spark, small_tables, accepted
     assert set(got) == set(parent)
     for k in got:
         assert got[k] == find(k)
+
+
+def test_ingest_lag_daily(spark, small_tables):
+    cat = Catalogue(small_tables)
+    days = defaultdict(lambda: {"n": 0, "n_unknown": 0, "n_late": 0, "n_future": 0, "max_lag_s": None})
+    for r in pq.read_table(f"{small_tables}/listing_feed.parquet").to_pylist():
+        _, _, _, rec = clean_message(cat, r["key"], r["value"])
+        if rec is None:
+            continue
+        ts = r["ingest_ts"]
+        d = days[ts.date()]
+        d["n"] += 1
+        t = _scrape_t(rec.get("FoundTime"))
+        if t is None:
+            d["n_unknown"] += 1
+            continue
+        micros = int(ts.timestamp()) * 1_000_000 + ts.microsecond
+        lag = (micros - t * 1_000_000) // 1_000_000
+        d["n_late"] += lag > 3600
+        d["n_future"] += lag < 0
+        d["max_lag_s"] = lag if d["max_lag_s"] is None else max(d["max_lag_s"], lag)
+    got = {r["ingest_date"]: {k: r[k] for k in ("n", "n_unknown", "n_late", "n_future", "max_lag_s")}
+           for r in reports.ingest_lag_daily(spark, small_tables).collect()}
+    assert got == dict(days)
