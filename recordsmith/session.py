@@ -16,7 +16,6 @@ without one gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,10 +57,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    """A new, unique folder path under the checkpoint root for one job run; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
