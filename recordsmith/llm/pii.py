@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsmith.llm.spans import FOUND, Span, apart, found_array
+from recordsmith.operators.sequence import top_k_per_group
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -302,9 +303,11 @@ def fit_tagger(docs: DataFrame, most: int = SAMPLE) -> Tagger | None:
                     tags.append(tags_of(spans, start).tolist())
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(parts, kind), pa.array(tags, kind)], ["x", "y"])
-    rows = (docs.select("text").filter(F.col("text").rlike(POSSIBLE))
-            .mapInArrow(label, "x array<int>, y array<int>")
-            .orderBy(F.xxhash64("x", "y"), "x", "y").limit(most).collect())
+    found = (docs.select("text").filter(F.col("text").rlike(POSSIBLE))
+             .mapInArrow(label, "x array<int>, y array<int>").withColumn("all", F.lit(0)))
+    # Ranked on the executors, so that the driver gets no more than the sample however many tasks there are.
+    rows = top_k_per_group(found, ["all"], [F.xxhash64("x", "y"), F.col("x"), F.col("y")], most).collect()
+    rows.sort(key=lambda r: r["rank"])
     if not any(any(r["y"]) for r in rows):
         return None
     return train_tagger(np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows]))
