@@ -4,17 +4,18 @@ Parsing uses Spark's variant type, so a message is parsed once and every later
 lookup is a binary search in the variant's key dictionary. Three details make
 the parse strict and faithful:
 
-* ``try_parse_json`` already rejects single quotes, ``NaN``, comments, trailing
-  commas and raw control characters, but it stops after the first value and
-  ignores what follows. Parsing the text wrapped as ``[text]`` (which must give
-  exactly one element) and as ``{"k":text}`` (which must parse) rejects every
-  non-blank tail: a tail that starts with ``]`` breaks the second wrapper, any
-  other tail breaks the first one or adds elements to it.
+* The parser rejects single quotes, ``NaN``, comments, trailing commas and raw
+  control characters, but it stops after the first value and ignores what
+  follows. Parsing the text wrapped as ``[text]`` (which must give exactly one
+  element) and as ``{"k":text}`` (which must parse) rejects every non-blank
+  tail: a tail that starts with ``]`` breaks the second wrapper, any other tail
+  breaks the first one or adds elements to it. Its limits on the length of
+  strings and numbers and on nesting are lifted.
 * A repeated key keeps its last occurrence (``spark.sql.variant.allowDuplicateKeys``,
   set by :func:`recordsmith.session.prepare`).
 * The variant stores numbers as decimals or doubles, which loses spelling such
-  as trailing zeros (``185.30``). Number tokens are therefore read back from the
-  raw text with a regular expression, only for number-typed fields.
+  as trailing zeros (``185.30``). The tokens are therefore read back from the
+  raw text, only for messages that have numbers at their top level.
 """
 
 from __future__ import annotations
@@ -27,7 +28,14 @@ JSON_TYPES = ("string", "number", "boolean", "null", "array", "object")
 # Characters up to U+0020, the set Java's String.trim() removes.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {"maxStringLen": _NO_LIMIT, "maxNumLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT,
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# An array or object that holds no other one; strings are matched first and kept.
+_INNERMOST = rf'({_STRING})|[\[{{](?:[^\[\]{{}}"]++|{_STRING})*+[\]}}]'
+_NUMBER_MEMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"[ \t\n\r]*+:[ \t\n\r]*+(-?[0-9][0-9.eE+-]*+)'
 
 
 def _col(c: str | Column) -> Column:
@@ -37,11 +45,11 @@ def _col(c: str | Column) -> Column:
 def parse_object(text: str | Column) -> Column:
     """Variant of the JSON object in ``text``; NULL unless the whole text is one strict object."""
     text = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", _STRICT)
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
     # The second wrapper only matters when the text holds a ']' somewhere.
     tail_ok = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
-        F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull())
+        F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "variant", _STRICT).isNotNull())
     root = F.try_element_at(elements, F.lit(1))
     is_object = F.substring(F.schema_of_variant(root), 1, 7) == F.lit("OBJECT<")
     return F.when((F.size(elements) == 1) & tail_ok & is_object, root)
@@ -70,30 +78,46 @@ def json_type(v: Column) -> Column:
             .otherwise("number"))
 
 
-def number_token(raw_text: Column, name: str | Column) -> Column:
-    """The last number token written for member ``name`` in the raw JSON text, as written.
+def may_have_numbers(text: str | Column) -> Column:
+    """False only for texts without a number after a colon; cheaper than looking for the tokens."""
+    return _col(text).rlike(r":[ \t\n\r]*-?[0-9]")
 
-    ``name`` is a field name, or a column of names (then the pattern is built per row).
-    """
-    tail = r"[ \t\n\r]*:[ \t\n\r]*" + _NUMBER_TOKEN
-    if isinstance(name, str):
-        pattern = F.lit('"' + _regex_quote(_json_escape(name)) + '"' + tail)
-    else:
-        escaped = F.replace(F.replace(name, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-        quoted = F.concat(F.lit("\\Q"), F.replace(escaped, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
-        pattern = F.concat(F.lit('"'), quoted, F.lit('"' + tail))
-    return F.try_element_at(F.regexp_extract_all(raw_text, pattern, F.lit(1)), F.lit(-1))
 
+def number_tokens(text: str | Column) -> Column:
+    """Name and token, as written, of every number at the top level of a JSON object, in order.
 
-def scalar_text(v: Column, vtype: Column, raw_text: Column, name: str | Column) -> Column:
+    Nested arrays and objects are taken out first, from the innermost outwards.
+    Names are decoded, so an escaped spelling gives the same name.
+    """
+    inner = F.regexp_replace(_col(text), r"^[ \t\n\r]*\{|\}[ \t\n\r]*$", "")
+    opened = F.length(inner) - F.length(F.translate(inner, "[{", ""))
+    flat = F.aggregate(
+        F.when(opened > 0, F.sequence(F.lit(1), opened)).otherwise(F.array().cast("array<int>")),
+        F.struct(inner.alias("text"), F.lit(False).alias("done")),
+        lambda acc, _: F.when(acc["done"], acc).otherwise(_without_innermost(acc["text"])))["text"]
+    names = F.regexp_extract_all(flat, F.lit(_NUMBER_MEMBER), F.lit(1))
+    tokens = F.regexp_extract_all(flat, F.lit(_NUMBER_MEMBER), F.lit(2))
+    decoded = F.transform(names, lambda n: F.when(F.instr(n, "\\") == 0, n).otherwise(
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit('"'), n, F.lit('"'))), "$", "string")))
+    return F.arrays_zip(decoded.alias("name"), tokens.alias("token"))
+
+
+def _without_innermost(text: Column) -> Column:
+    """The text without its innermost arrays and objects, and whether there was none."""
+    less = F.regexp_replace(text, _INNERMOST, "$1")
+    return F.struct(less.alias("text"), (F.length(less) == F.length(text)).alias("done"))
+
+
+def scalar_text(v: Column, vtype: Column, numbers: Column, name: str | Column) -> Column:
     """Text of a scalar member: decoded string, or the number or boolean as written.
 
-    NULL for absent members, JSON null, arrays and objects.
+    ``numbers`` comes from :func:`number_tokens`; of a repeated name the last
+    one counts. NULL for absent members, JSON null, arrays and objects.
     """
+    token = F.try_element_at(F.filter(numbers, lambda n: n["name"] == name), F.lit(-1))["token"]
     return (F.when(vtype == "string", F.try_variant_get(v, "$", "string"))
             .when(vtype == "boolean", F.try_variant_get(v, "$", "string"))
-            .when(vtype == "number",
-                  F.coalesce(number_token(raw_text, name), F.try_variant_get(v, "$", "string"))))
+            .when(vtype == "number", F.coalesce(token, F.try_variant_get(v, "$", "string"))))
 
 
 def any_member_nested(members: Column) -> Column:
@@ -104,21 +128,3 @@ def any_member_nested(members: Column) -> Column:
 def trim_control(c: Column) -> Column:
     """Remove leading and trailing characters up to U+0020 (Java ``String.trim``)."""
     return F.btrim(c, F.lit(CONTROL_AND_SPACE))
-
-
-def _json_escape(name: str) -> str:
-    out = []
-    for ch in name:
-        if ch == '"':
-            out.append('\\"')
-        elif ch == "\\":
-            out.append("\\\\")
-        elif ord(ch) < 0x20:
-            out.append("\\u%04x" % ord(ch))
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
-def _regex_quote(s: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch != " " and ord(ch) < 128 else ch for ch in s)

@@ -62,3 +62,8 @@ def url_base(url: Column) -> Column:
 def plain_number(text: Column) -> Column:
     """A double when the text is ASCII digits with at most one '.' between digits, else NULL."""
     return F.when(text.rlike(r"\A[0-9]+(?:\.[0-9]+)?\z"), text.cast("double"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -4,8 +4,7 @@ A rule pack is configuration, not data: a few hundred rows at most that turn
 into Column expressions on the driver. It is validated with Spark itself
 (``try_reflect`` compiles each pattern with ``java.util.regex.Pattern``, the
 engine that later evaluates it), and loading refuses to start when any rule
-has a problem or when the catalogue is implausibly large for an expression
-plan.
+has a problem.
 """
 
 from __future__ import annotations
@@ -17,12 +16,6 @@ from pyspark.sql import functions as F
 
 from recordsmith.operators.columns import FieldColumns
 
-# A rule pack becomes CASE chains inside one projection; beyond this size the
-# generated code outgrows the JVM method limits and a join-based lookup is the
-# better plan, so loading refuses such a catalogue instead of degrading.
-MAX_RULES = 5000
-MAX_FIELDS = 1000
-
 
 def capture_group_count(pattern: F.Column) -> F.Column:
     """Number of capturing groups in a Java regular expression, read from its text.
@@ -183,12 +176,8 @@ def load_rule_pack(rules: DataFrame, fields: DataFrame, min_key_specs: int = 2)
     """
     checks = check_rule_catalog(rules, fields)
     joined = rules.join(checks, "rule_id")
-    rule_rows = joined.limit(MAX_RULES + 1).collect()
-    if len(rule_rows) > MAX_RULES:
-        raise RuleCatalogError(f"rule catalogue has more than {MAX_RULES} rules")
-    field_rows = fields.limit(MAX_FIELDS + 1).collect()
-    if len(field_rows) > MAX_FIELDS:
-        raise RuleCatalogError(f"field catalogue has more than {MAX_FIELDS} fields")
+    rule_rows = joined.collect()
+    field_rows = fields.collect()
     bad = [(r["rule_id"], r["problem"]) for r in rule_rows if r["problem"] is not None]
     if bad:
         raise RuleCatalogError("unusable rules: " + ", ".join(f"{i} ({p})" for i, p in sorted(bad)))

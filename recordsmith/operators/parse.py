@@ -17,6 +17,7 @@ from recordsmith.operators.catalog import RulePack
 from recordsmith.operators.columns import MEMBER, RAW, TYPE
 
 ROOT = "_root"
+NUMBERS = "_numbers"
 
 
 def with_root(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -45,9 +46,11 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     staged = staged.withColumn("_nested", F.when(maybe_nested, J.any_member_nested(J.object_map(root)))
                                .otherwise(F.lit(False)))
     typed = staged.withColumns({cols.name(TYPE, n): J.json_type(cols.col(MEMBER, n)) for n in names})
-    texts = typed.withColumns({
-        cols.name(RAW, n): J.scalar_text(cols.col(MEMBER, n), cols.type(n), value, n) for n in names})
-    return texts.drop(*[cols.name(MEMBER, n) for n in names])
+    any_number = F.lit("number").isin([cols.type(n) for n in names]) if names else F.lit(False)
+    numbered = typed.withColumn(NUMBERS, F.when(any_number, J.number_tokens(value)))
+    texts = numbered.withColumns({
+        cols.name(RAW, n): J.scalar_text(cols.col(MEMBER, n), cols.type(n), F.col(NUMBERS), n) for n in names})
+    return texts.drop(NUMBERS, *[cols.name(MEMBER, n) for n in names])
 
 
 def parse_records(feed: DataFrame, value_col: str = "value", keep: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -59,9 +62,11 @@ def parse_records(feed: DataFrame, value_col: str = "value", keep: Sequence[str]
     arrays and objects.
     """
     parsed = feed.select(*keep, F.col(value_col).alias("_value"), J.parse_object(F.col(value_col)).alias(ROOT))
-    members = parsed.select(*keep, "_value", F.explode(J.object_map(F.col(ROOT))).alias("field", "_v"))
-    typed = members.select(*keep, "_value", "field", "_v", J.json_type(F.col("_v")).alias("json_type"))
-    text = J.scalar_text(F.col("_v"), F.col("json_type"), F.col("_value"), F.col("field"))
+    numbered = parsed.select(*keep, ROOT, F.when(F.col(ROOT).isNotNull() & J.may_have_numbers("_value"),
+                                                           J.number_tokens("_value")).alias(NUMBERS))
+    members = numbered.select(*keep, NUMBERS, F.explode(J.object_map(F.col(ROOT))).alias("field", "_v"))
+    typed = members.select(*keep, NUMBERS, "field", "_v", J.json_type(F.col("_v")).alias("json_type"))
+    text = J.scalar_text(F.col("_v"), F.col("json_type"), F.col(NUMBERS), F.col("field"))
     return typed.select(*keep, "field", "json_type", text.alias("text"))
 
 

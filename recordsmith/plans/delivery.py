@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from recordsmith import session
+from recordsmith.functions import values as VAL
 from recordsmith.operators import route as RT
 from recordsmith.plans import display as D
 from recordsmith.plans.pipeline import finish, run_pipeline
@@ -31,12 +32,6 @@ def rejected_records(cleaned: DataFrame) -> DataFrame:
             .select("msg_id", "key", F.col("raw").alias("value"), "reason"))
 
 
-def write_sinks(cleaned: DataFrame, accepted_dir: str, rejected_dir: str) -> None:
-    """Append accepted and rejected records to their folders."""
-    accepted_records(cleaned).write.mode("append").parquet(accepted_dir)
-    rejected_records(cleaned).write.mode("append").parquet(rejected_dir)
-
-
 def write_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write accepted listings as (key, JSON value) records to the accepted folder; returns its content."""
     folder = session.job_folder(spark, "accepted")
@@ -54,8 +49,9 @@ def write_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_accepted_by_day(cleaned: DataFrame, out_dir: str) -> None:
     """Write accepted records partitioned by UTC ingest date; rewriting a date replaces it."""
     rows = (cleaned.filter(F.col("status") == RT.ACCEPTED)
-            .select(F.to_date("ingest_ts").alias("ingest_date"), "key", "msg_id", "record"))
-    (rows.repartition("ingest_date").write
+            .select(VAL.utc_date(F.col("ingest_ts")).alias("ingest_date"), "key", "msg_id", "record"))
+    # Rebalancing gathers each date into files of a good size and splits large dates over tasks.
+    (rows.hint("rebalance", "ingest_date").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(out_dir))
 
@@ -74,20 +70,21 @@ def committed_offsets_frame(spark: SparkSession, committed: Mapping[int, int]) -
     return spark.createDataFrame(rows, "source_partition int, committed_offset bigint")
 
 
-def clean_after_offsets(spark: SparkSession, tables_dir: str, committed: DataFrame) -> DataFrame:
+def clean_after_offsets(spark: SparkSession, tables_dir: str, committed: Mapping[int, int]) -> DataFrame:
     """Clean only messages after the committed offset of their source partition.
 
-    ``committed`` has (source_partition, committed_offset); a partition without
-    a row has nothing processed. The offsets table has one row per source
-    partition, so it is broadcast.
+    A partition without a committed offset has nothing processed. The offsets,
+    one for each partition of the topic, become a predicate that the scan can
+    use to skip what is done.
     """
     spec = D.display_spec(spark, tables_dir)
-    feed = S.read_listing_feed(spark, tables_dir)
-    pending = (feed.join(F.broadcast(committed), "source_partition", "left")
-               .filter(F.col("committed_offset").isNull() | (F.col("source_offset") > F.col("committed_offset")))
-               .drop("committed_offset"))
+    part, offset = F.col("source_partition"), F.col("source_offset")
+    new = ~part.isin(list(committed)) if committed else F.lit(True)
+    for p, done in committed.items():
+        new = new | ((part == p) & (offset > done))
+    pending = S.read_listing_feed(spark, tables_dir).filter(new)
     keep = ("msg_id", "ingest_ts", "source_partition", "source_offset")
-    cleaned = finish(run_pipeline(D.spread(pending), spec, keep=keep), spec, keep=keep)
+    cleaned = finish(run_pipeline(pending, spec, keep=keep), spec, keep=keep)
     return cleaned.select("msg_id", "ingest_ts", "key", "status", "reason", "raw", "record",
                           "source_partition", "source_offset")
 
@@ -110,16 +107,14 @@ def run_incremental(spark: SparkSession, tables_dir: str, out_dir: str, offsets_
     them.
     """
     history = _read_offsets(spark, offsets_dir)
-    if history is None:
-        run_id, committed = 0, committed_offsets_frame(spark, {})
-    else:
-        run_id = history.agg(F.max("run")).first()[0] + 1
-        committed = (history.filter(F.col("run") == run_id - 1)
-                     .select("source_partition", "committed_offset"))
+    last = history.agg(F.max("run")).first()[0] if history is not None else None
+    run_id = 0 if last is None else last + 1
+    committed = {} if last is None else {r["source_partition"]: r["committed_offset"]
+                                         for r in history.filter(F.col("run") == last).collect()}
     cleaned = clean_after_offsets(spark, tables_dir, committed)
     cleaned.write.mode("overwrite").parquet(f"{out_dir}/run={run_id}")
     written = spark.read.parquet(f"{out_dir}/run={run_id}")
-    (next_offsets(written, committed).withColumn("run", F.lit(run_id))
+    (next_offsets(written, committed_offsets_frame(spark, committed)).withColumn("run", F.lit(run_id))
      .write.mode("append").parquet(offsets_dir))
     return written
 
@@ -143,11 +138,16 @@ def replay(spark: SparkSession, dead_letters: DataFrame, tables_dir: str) -> Dat
     """Clean dead-letter records (msg_id, key, value, reason) again under the current catalogue."""
     spec = D.display_spec(spark, tables_dir)
     messages = dead_letters.select("msg_id", "key", "value", F.col("reason").alias("old_reason"))
-    again = run_pipeline(messages, spec, keep=("msg_id", "old_reason"))
+    again = run_pipeline(messages, spec, keep=("msg_id", "old_reason"), fields=())
     return again.select("msg_id", "old_reason", "status", "reason", "key")
 
 
 def reprocess_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every rejected message through the cleaning and report its new outcome."""
-    dead_letters = rejected_records(D.clean_listings_batch(spark, tables_dir))
+    spec = D.display_spec(spark, tables_dir)
+    feed = S.read_listing_feed(spark, tables_dir).withColumn("message_key", F.col("key"))
+    cleaned = run_pipeline(feed, spec, keep=("msg_id", "message_key"), fields=())
+    # The message's own key goes in again: a late reject may become an early one, which keeps it.
+    dead_letters = (cleaned.filter(F.col("status") == RT.REJECTED)
+                    .select("msg_id", F.col("message_key").alias("key"), F.col("raw").alias("value"), "reason"))
     return replay(spark, dead_letters, tables_dir)

@@ -18,10 +18,11 @@ from recordsmith.operators import normalize as N
 from recordsmith.operators import parse as P
 from recordsmith.operators import route as RT
 from recordsmith.operators import validate as V
-from recordsmith.plans.pipeline import PipelineSpec, finish, run_pipeline
+from recordsmith.plans.pipeline import PipelineSpec, finish, plan_barrier, run_pipeline
 from recordsmith.sources import tables as S
 
 FEED_KEEP = ("msg_id", "ingest_ts")
+KEY_SPECS = ("ScreenSize", "Resolution", "ResponseTime", "RefreshRate")
 
 
 def display_spec(spark: SparkSession, tables_dir: str) -> PipelineSpec:
@@ -31,29 +32,15 @@ def display_spec(spark: SparkSession, tables_dir: str) -> PipelineSpec:
     return PipelineSpec(pack)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least as many partitions as the cluster has cores.
-
-    Cleaning is CPU-bound per row. A large feed arrives in many splits and is
-    left alone; a feed stored as a few row groups would otherwise be cleaned
-    by a few tasks, so it is hash-distributed by message id (no skew: ids are
-    unique apart from redeliveries).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, "msg_id")
-
-
-def cleaned_feed(spark: SparkSession, tables_dir: str, keep=FEED_KEEP) -> tuple[DataFrame, PipelineSpec]:
-    """The cleaning result with working columns, and the spec that produced it."""
+def cleaned_feed(spark: SparkSession, tables_dir: str, keep=FEED_KEEP, fields=None) -> tuple[DataFrame, PipelineSpec]:
+    """The cleaning result with working columns (of ``fields``, if given), and the spec that produced it."""
     spec = display_spec(spark, tables_dir)
-    return run_pipeline(spread(S.read_listing_feed(spark, tables_dir)), spec, keep=keep), spec
+    return run_pipeline(S.read_listing_feed(spark, tables_dir), spec, keep=keep, fields=fields), spec
 
 
 def reaching_normalization(cleaned: DataFrame) -> DataFrame:
     """Rows whose record exists: accepted, or rejected only for too few key specs."""
-    return cleaned.filter(F.col("_rec").isNotNull())
+    return cleaned.filter(F.col("reason").isNull() | (F.col("reason") == RT.TOO_FEW_SPECS))
 
 
 # --- the cleaning run -------------------------------------------------------
@@ -98,7 +85,7 @@ def require_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_k_of_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many key specs resolved for each record that reached normalization."""
-    cleaned, spec = cleaned_feed(spark, tables_dir)
+    cleaned, spec = cleaned_feed(spark, tables_dir, fields=KEY_SPECS)
     n = V.key_spec_count(spec.pack)
     return (reaching_normalization(cleaned)
             .select("msg_id", n.alias("n_specs"), (n >= spec.pack.min_key_specs).alias("ok")))
@@ -106,19 +93,19 @@ def require_k_of_n(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly one route per message: accepted or rejected."""
-    cleaned, _ = cleaned_feed(spark, tables_dir)
+    cleaned, _ = cleaned_feed(spark, tables_dir, fields=())
     return RT.route_records(cleaned)
 
 
 def quarantine_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that would break a stage, kept as rejected rows with reason and payload."""
-    cleaned, _ = cleaned_feed(spark, tables_dir)
+    cleaned, _ = cleaned_feed(spark, tables_dir, fields=())
     return RT.quarantine_errors(cleaned)
 
 
 def union_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Early and late rejects in one output, duplicates kept."""
-    cleaned, _ = cleaned_feed(spark, tables_dir)
+    cleaned, _ = cleaned_feed(spark, tables_dir, fields=())
     return RT.union_rejects(cleaned)
 
 
@@ -128,14 +115,14 @@ def derive_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     pack = display_spec(spark, tables_dir).pack
     df = P.with_root(S.read_listing_feed(spark, tables_dir).select("msg_id", "value"))
     df = P.with_members(df, pack, pack.required)
-    return (df.filter(V.has_required(pack))
-            .select("msg_id", RT.url_key(pack.cols.raw("URL")).alias("key"), "value"))
+    keyed = df.select("msg_id", RT.url_key(pack.cols.raw("URL")).alias("key"), "value", V.has_required(pack).alias("_ok"))
+    return plan_barrier(keyed).filter("_ok").drop("_ok")
 
 
 # --- expansion and normalization views ---------------------------------------
 
 def _expanded_pieces(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
-    cleaned, spec = cleaned_feed(spark, tables_dir)
+    cleaned, spec = cleaned_feed(spark, tables_dir, fields=(source,))
     pack = spec.pack
     targets = N.expansion_targets(pack, source)
     comp = pack.by_name[source]
@@ -160,7 +147,7 @@ def expand_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _field_view(spark: SparkSession, tables_dir: str, names=None, **kinds) -> tuple[DataFrame, PipelineSpec]:
-    cleaned, spec = cleaned_feed(spark, tables_dir)
+    cleaned, spec = cleaned_feed(spark, tables_dir, fields=names)
     pack = spec.pack
     chosen = [n for n in pack.rule_fields if names is None or n in names]
     return N.field_values_long(reaching_normalization(cleaned), pack, chosen, ["msg_id"], **kinds), spec

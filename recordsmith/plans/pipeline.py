@@ -68,7 +68,8 @@ class PipelineSpec:
 
 
 def run_pipeline(messages: DataFrame, spec: PipelineSpec, value_col: str = "value",
-                 key_col: str = "key", keep: Sequence[str] = ("msg_id", "ingest_ts")) -> DataFrame:
+                 key_col: str = "key", keep: Sequence[str] = ("msg_id", "ingest_ts"),
+                 fields: Sequence[str] | None = None) -> DataFrame:
     """Clean every message; one output row per input row, never an error for bad data.
 
     Besides ``keep`` columns, the result has ``key``, ``status``, ``reason``,
@@ -77,6 +78,10 @@ def run_pipeline(messages: DataFrame, spec: PipelineSpec, value_col: str = "valu
     record was accepted or had too few key specs). ``reason`` is the first of:
     malformed_json, missing_required (pre-validation failed), non_scalar_value,
     null_rule_field, too_few_specs (post-validation failed); NULL when accepted.
+
+    With ``fields``, only the working columns of these fields are carried and
+    ``_rec`` is left out, so the rules of all other fields are not evaluated
+    beyond what the outcome needs.
     """
     pack = spec.pack
     df = messages.select(*keep, F.col(key_col).alias("_in_key"), F.col(value_col).alias("raw"))
@@ -101,8 +106,8 @@ def run_pipeline(messages: DataFrame, spec: PipelineSpec, value_col: str = "valu
         *keep,
         F.when(early, F.col("_in_key")).otherwise(RT.url_key(pack.cols.raw(spec.key_field))).alias("key"),
         RT.status_of(F.col("reason")).alias("status"),
-        "reason", "raw", *working_columns(pack),
-        F.when(has_record, F.col("_rec")).alias("_rec"),
+        "reason", "raw", *working_columns(pack, fields),
+        *([F.when(has_record, F.col("_rec")).alias("_rec")] if fields is None else []),
     )
     return plan_barrier(result)
 
@@ -119,18 +124,19 @@ def plan_barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def working_columns(pack: RulePack) -> list[str]:
+def working_columns(pack: RulePack, fields: Sequence[str] | None = None) -> list[str]:
     """Per-field working columns a cleaned feed carries for later views.
 
     Types and parsed texts of the composites, texts after expansion of the
-    rule fields, and resolved values of every output leaf; the rest stays
-    inside the cleaning projections.
+    rule fields, and resolved values of every output leaf, or those of
+    ``fields`` only; the rest stays inside the cleaning projections.
     """
     cols = pack.cols
-    composites = [c.name for c in pack.composites]
+    wanted = lambda name: fields is None or name in fields
+    composites = [c.name for c in pack.composites if wanted(c.name)]
     out = [cols.name(TYPE, n) for n in composites] + [cols.name(RAW, n) for n in composites]
-    out += [cols.name(EXPANDED, n) for n in pack.rule_fields]
-    return out + [cols.name(NORMALIZED, f.name) for f in pack.output_fields]
+    out += [cols.name(EXPANDED, n) for n in pack.rule_fields if wanted(n)]
+    return out + [cols.name(NORMALIZED, f.name) for f in pack.output_fields if wanted(f.name)]
 
 
 def finish(cleaned: DataFrame, spec: PipelineSpec, keep: Sequence[str] = ("msg_id", "ingest_ts")) -> DataFrame:

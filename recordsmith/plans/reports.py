@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordsmith import session
 from recordsmith.functions import rules as R
 from recordsmith.functions import values as VAL
 from recordsmith.functions.json import trim_control
@@ -22,6 +23,9 @@ from recordsmith.plans import display as D
 from recordsmith.sources import tables as S
 
 
+FACETS = ("Brand", "Resolution", "PanelType", "AdaptiveSync")
+
+
 def _accepted(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("status") == RT.ACCEPTED)
 
@@ -33,7 +37,7 @@ def _with_total(df: DataFrame, total: DataFrame, name: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per outcome with their share of all messages."""
-    cleaned, _ = D.cleaned_feed(spark, tables_dir)
+    cleaned, _ = D.cleaned_feed(spark, tables_dir, fields=())
     counts = cleaned.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("_total"))
     return (_with_total(counts, total, "_total")
@@ -210,9 +214,9 @@ def scrape_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spec_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records per canonical value of the facet fields (null is its own value)."""
-    cleaned, spec = D.cleaned_feed(spark, tables_dir)
+    cleaned, spec = D.cleaned_feed(spark, tables_dir, fields=FACETS)
     cols = spec.pack.cols
-    facets = [n for n in ("Brand", "Resolution", "PanelType", "AdaptiveSync") if n in spec.pack.by_name]
+    facets = [n for n in FACETS if n in spec.pack.by_name]
     entries = F.array(*[F.struct(F.lit(n).alias("field"), cols.norm(n).alias("value")) for n in facets])
     long = _accepted(cleaned).select("key", F.inline(entries))
     return long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("n_keys"))
@@ -220,10 +224,12 @@ def spec_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_keys(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent product keys (any outcome), with accepted counts and share of rows."""
-    cleaned, _ = D.cleaned_feed(spark, tables_dir)
+    cleaned, _ = D.cleaned_feed(spark, tables_dir, fields=())
+    session.checkpoint_root(spark)
     keyed = cleaned.filter(F.col("key").isNotNull())
     per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"),
                                        F.count(F.when(F.col("status") == RT.ACCEPTED, 1)).alias("n_accepted"))
+    per_key = per_key.checkpoint()  # read twice below; the feed is cleaned once
     top = per_key.orderBy(F.col("n_rows").desc(), F.col("key").asc()).limit(k)
     total = per_key.agg(F.sum("n_rows").alias("_total"))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n_rows").desc(), F.col("key").asc())))
@@ -254,7 +260,7 @@ def numeric_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical brand and model pairs with keys, rows and first and last sighting."""
-    cleaned, spec = D.cleaned_feed(spark, tables_dir)
+    cleaned, spec = D.cleaned_feed(spark, tables_dir, fields=("Brand", "ModelNumber"))
     cols = spec.pack.cols
     acc = (_accepted(cleaned)
            .select("key", "ingest_ts", cols.norm("Brand").alias("brand"), VAL.model_key(cols.norm("ModelNumber")).alias("model"))
@@ -266,10 +272,10 @@ def brand_model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC ingest day: how far scrape time lags ingest time."""
-    cleaned, spec = D.cleaned_feed(spark, tables_dir)
+    cleaned, spec = D.cleaned_feed(spark, tables_dir, fields=("FoundTime",))
     t = VAL.scrape_seconds(spec.pack.cols.norm("FoundTime"))
     rows = (D.reaching_normalization(cleaned)
-            .select(F.to_date("ingest_ts").alias("ingest_date"),
+            .select(VAL.utc_date(F.col("ingest_ts")).alias("ingest_date"),
                     (VAL.epoch_seconds_floor(F.col("ingest_ts")) - t).alias("lag")))
     # ingest_ts minus t, rounded down: t is whole seconds, so flooring ingest_ts first is exact
     return (rows.groupBy("ingest_date")
@@ -282,9 +288,9 @@ def ingest_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_keys_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct product keys per UTC ingest day, estimated with HyperLogLog++ in one pass."""
-    cleaned, _ = D.cleaned_feed(spark, tables_dir)
+    cleaned, _ = D.cleaned_feed(spark, tables_dir, fields=())
     return (cleaned.filter(F.col("key").isNotNull())
-            .groupBy(F.to_date("ingest_ts").alias("ingest_date"))
+            .groupBy(VAL.utc_date(F.col("ingest_ts")).alias("ingest_date"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.approx_count_distinct("key", rsd=0.01).cast("double").alias("approx_keys")))
 
@@ -316,7 +322,7 @@ def spec_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_rejects_per_reason(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """A small repeatable sample of rejected messages per reason (by a hash of msg_id)."""
-    cleaned, _ = D.cleaned_feed(spark, tables_dir)
+    cleaned, _ = D.cleaned_feed(spark, tables_dir, fields=())
     rejected = (cleaned.filter(F.col("status") == RT.REJECTED)
                 .select("reason", "msg_id", "raw").dropDuplicates(["msg_id"]))
     order = [F.xxhash64("msg_id").asc(), F.col("msg_id").asc()]

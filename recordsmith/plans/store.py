@@ -14,6 +14,7 @@ from recordsmith import session
 from recordsmith.functions import values as VAL
 from recordsmith.operators import normalize as N
 from recordsmith.operators import parse as P
+from recordsmith.operators.components import connected_components
 from recordsmith.plans import display as D
 from recordsmith.plans import reports as REP
 from recordsmith.sources import tables as S
@@ -115,8 +116,9 @@ def content_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     Grouping is by two independent digests of the value (MD5 and SHA-256)
     rather than by the text, so only 100 bytes per message are shuffled.
     """
-    msgs = dedup_redelivered(spark, tables_dir).filter(F.col("value").isNotNull() & (F.col("value") != ""))
-    digests = msgs.select("msg_id", F.md5("value").alias("value_md5"), F.sha2("value", 256).alias("_sha"))
+    values = S.read_listing_feed(spark, tables_dir).filter(F.col("value").isNotNull() & (F.col("value") != ""))
+    digests = (values.select("msg_id", F.md5("value").alias("value_md5"), F.sha2("value", 256).alias("_sha"))
+               .dropDuplicates(["msg_id"]))
     return (digests.groupBy("value_md5", "_sha")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("msg_id").alias("first_msg_id"),
                  F.sort_array(F.collect_list("msg_id")).alias("msg_ids"))
@@ -128,31 +130,19 @@ def product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of keys linked by a shared model or URL base.
 
     The graph is kept bipartite (key - attribute edges), never expanded into
-    key pairs. Minimum labels propagate key -> attribute -> key until no label
-    changes; each round is checkpointed to the shared checkpoint folder so
-    lineage stays short however many rounds a long chain needs.
+    key pairs. Keys are hex digits, which sort before the marks of attributes,
+    so the smallest node of a component is its smallest key.
     """
     session.checkpoint_root(spark)
-    cleaned, spec = D.cleaned_feed(spark, tables_dir)
+    cleaned, spec = D.cleaned_feed(spark, tables_dir, fields=("ModelNumber", "URL"))
     cols = spec.pack.cols
-    acc = REP._accepted(cleaned).filter(F.col("key").isNotNull())
-    model = VAL.model_key(cols.norm("ModelNumber"))
-    base = F.nullif(VAL.url_base(cols.norm("URL")), F.lit(""))
-    edges = (acc.select("key", F.explode(F.array(
-                F.when(model.isNotNull(), F.concat(F.lit("m:"), model)),
-                F.when(base.isNotNull(), F.concat(F.lit("u:"), base)))).alias("attr"))
-             .filter(F.col("attr").isNotNull()).distinct()).checkpoint()
-    labels = acc.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
-    while True:
-        attr_label = edges.join(labels, "key").groupBy("attr").agg(F.min("label").alias("a_label"))
-        proposed = edges.join(attr_label, "attr").groupBy("key").agg(F.min("a_label").alias("p_label"))
-        updated = (labels.join(proposed, "key", "left")
-                   .select("key", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
-                           (F.col("p_label") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        n_changed = updated.filter(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if n_changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("key", F.col("label").alias("cluster_id"), "cluster_size")
+    keyed = (REP._accepted(cleaned).filter(F.col("key").isNotNull())
+             .select("key", VAL.model_key(cols.norm("ModelNumber")).alias("model"),
+                     VAL.url_base(cols.norm("URL")).alias("base")).distinct().checkpoint())
+    edges = (keyed.select("key", F.explode(F.array(F.concat(F.lit("m:"), "model"), F.concat(F.lit("u:"), "base"))).alias("attr"))
+             .filter(F.col("attr").isNotNull()))
+    members = connected_components(edges, "key", "attr").withColumnRenamed("node", "key")
+    labels = (keyed.select("key").distinct().join(members, "key", "left")
+              .select("key", F.coalesce("component", "key").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("key", "cluster_id", "cluster_size")

@@ -23,6 +23,9 @@ from pyspark.sql import SparkSession
 
 REQUIRED_SQL_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Keys seen so far outgrow the memory of an executor, so streaming state lies on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -2,9 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from recordsmith.plans import display
-from recordsmith.plans.pipeline import finish, run_pipeline
-from recordsmith.sources import tables as S
+from recordsmith.plans import display, reports
 
 
 def _plan(df):
@@ -12,16 +10,26 @@ def _plan(df):
 
 
 def test_cleaning_has_no_exchange_or_python(spark, small_tables):
-    spec = display.display_spec(spark, small_tables)
-    cleaned = finish(run_pipeline(S.read_listing_feed(spark, small_tables), spec), spec)
-    plan = _plan(cleaned.filter(F.col("status") == "accepted"))
+    plan = _plan(display.clean_listings_batch(spark, small_tables).filter(F.col("status") == "accepted"))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "FileScan parquet" in plan
 
 
-def test_status_filter_does_not_copy_the_parse(spark, small_tables):
-    spec = display.display_spec(spark, small_tables)
-    cleaned = run_pipeline(S.read_listing_feed(spark, small_tables), spec)
-    optimized = cleaned.filter(F.col("status") == "accepted")._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("try_parse_json") <= 2
+def _count(df, text):
+    df.sparkSession.conf.set("spark.sql.debug.maxToStringFields", "100000")
+    return df._jdf.queryExecution().optimizedPlan().toString().count(text)
+
+
+def test_filters_do_not_copy_the_parse(spark, small_tables):
+    whole = _count(display.clean_listings_batch(spark, small_tables), "from_json")
+    accepted = display.clean_listings_batch(spark, small_tables).filter(F.col("status") == "accepted")
+    assert 0 < whole == _count(accepted, "from_json")
+    assert _count(display.derive_key(spark, small_tables), "from_json") <= whole + 1
+
+
+def test_only_wanted_fields_are_matched(spark, small_tables):
+    matches = lambda df: _count(df, "RLIKE")
+    whole = matches(display.normalize_fields(spark, small_tables))
+    assert 0 < matches(display.normalize_brand(spark, small_tables)) < 0.6 * whole
+    assert matches(reports.distinct_keys_daily_approx(spark, small_tables)) < 0.6 * whole
