@@ -128,15 +128,17 @@ def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Lan
         return pa.array(rows, pa.struct([("at", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
 
     sample = labelled_sample(known, known.select("doc_id", F.col("lang").alias("label")), per_language)
-    got = sample.select("doc_id", "label", sparse("text").alias("x")).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").collect()
-    languages = sorted({r["label"] for r in got})
+    got = (sample.select("doc_id", "label", sparse("text").alias("x"))
+           .select("doc_id", "label", "x.at", "x.n").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").toArrow())
+    named = got["label"].to_pylist()
+    languages = sorted(set(named))
     if not languages:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0))
     rows = []
-    for r in got:
-        at = np.array(r["x"]["at"], np.int64)
-        rows.append((np.append(at, FEATURES), np.append(unit(np.array(r["x"]["n"]) * idf[at]), 1.0)))
-    labels = np.array([languages.index(r["label"]) for r in got])
+    for at, n in zip(got["at"], got["n"], strict=True):
+        at, n = at.values.to_numpy(zero_copy_only=False), n.values.to_numpy(zero_copy_only=False)
+        rows.append((np.append(at, FEATURES), np.append(unit(n * idf[at]), 1.0)))
+    labels = np.array([languages.index(name) for name in named])
     held = max(1, len(rows) // 5) if len(rows) > 5 else 0
     w = follow_leader(rows[held:], labels[held:], len(languages))
     model = LanguageModel(languages, idf, w[:-1], w[-1])
