@@ -62,8 +62,8 @@ def _emails(text: str) -> Iterator[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind, each kind from left to right."""
     found = list(_emails(text))
-    found += [Span("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255
-                                                                      for p in m[0].split("."))]
+    found += [Span("ip", *m.span()) for m in IP.finditer(text)
+              if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     found += [Span("card", *m.span()) for m in CARD.finditer(text)
               if 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [Span("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]

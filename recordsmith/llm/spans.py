@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,10 +26,14 @@ _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 
 
 def apart(found: Iterable[Span], taken: Sequence[Span]) -> list[Span]:
-    """Those spans that touch none of the taken ones nor an earlier one of their own."""
+    """Those spans that touch none of the taken ones nor an earlier one of their own; ``found`` goes from left to right."""
+    taken = sorted(taken, key=lambda t: t.start)
+    starts = [t.start for t in taken]
+    reach = list(accumulate((t.end for t in taken), max))
     kept: list[Span] = []
     for s in found:
-        if all(s.end <= t.start or s.start >= t.end for t in (*taken, *kept)):
+        before = bisect_left(starts, s.end)
+        if (not before or reach[before - 1] <= s.start) and (not kept or kept[-1].end <= s.start):
             kept.append(s)
     return kept
 
