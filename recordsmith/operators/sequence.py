@@ -47,6 +47,18 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     return joined.withColumns(fixed).drop(b, "_first_in_bucket", "_prev_last")
 
 
+def running_total(df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: str) -> DataFrame:
+    """Replace ``value`` by its running total within the key; ``order`` and ``bucket`` as in :func:`with_previous`."""
+    b, before = "_bucket", "_before"
+    staged = df.withColumn(b, bucket)
+    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (staged.groupBy(key, b).agg(F.sum(value).alias("_total"))
+               .select(key, b, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias(before)))
+    so_far = Window.partitionBy(key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (staged.withColumn(value, F.sum(value).over(so_far)).join(offsets, [key, b])
+            .withColumn(value, F.col(value) + F.col(before)).drop(b, before))
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     salts: int = 64, salt: Column | None = None) -> DataFrame:
     """Keep the first ``k`` rows of each group by ``order`` (which must be a total order).

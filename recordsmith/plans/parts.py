@@ -5,9 +5,9 @@ Nothing here changes operator code. The category brings:
 * its rule pack, declared as two small tables with the same shape as the
   display catalogue (fields and rules), validated by the same checker;
 * its four stage hooks: pre-validation also requires a numeric price,
-  pre-processing expands the part name into colour and item words,
-  post-processing nests the name words under ``Description``, and
-  post-validation asks for two of the four key specs.
+  pre-processing reads a missing type off the part name, post-processing
+  leaves out a name word that repeats the type, and post-validation also
+  requires a known item.
 
 Messages are JSON objects with the keys ``PartKey``, ``Name``, ``Brand``,
 ``Type``, ``Size`` and ``Price``; the record key is the MD5 of ``PartKey``.
@@ -23,6 +23,7 @@ from recordsmith.operators import catalog as C
 from recordsmith.operators import normalize as N
 from recordsmith.operators import validate as V
 from recordsmith.operators.catalog import RulePack
+from recordsmith.operators.columns import EXPANDED, NORMALIZED
 from recordsmith.plans.pipeline import PipelineSpec, finish, run_pipeline
 
 # Field catalogue of the parts category: (field, position, group, required, passthrough, key_spec, split).
@@ -77,17 +78,22 @@ def _pre_validate(df: DataFrame, pack: RulePack) -> Column:
 
 
 def _pre_process(df: DataFrame, pack: RulePack) -> DataFrame:
-    """Expand the name into its colour and item words (default expansion by rules)."""
-    return N.with_expanded(df, pack)
+    """Expand the name into its words; a part without a type takes the first word of its name as one."""
+    cols = pack.cols
+    first_word = F.substring_index(cols.raw("Name"), " ", 1)
+    return N.with_expanded(df, pack).withColumn(cols.name(EXPANDED, "Type"), F.coalesce(cols.expanded("Type"), first_word))
 
 
 def _post_process(df: DataFrame, pack: RulePack) -> DataFrame:
-    """Nest the name words under Description (default nesting by groups)."""
-    return N.with_nested(df, pack)
+    """Nest the name words under Description, without a word that only repeats the type."""
+    cols = pack.cols
+    told = F.when(~cols.norm("Color").eqNullSafe(cols.norm("Type")), cols.norm("Color"))
+    return N.with_nested(df.withColumn(cols.name(NORMALIZED, "Color"), told), pack)
 
 
 def _post_validate(df: DataFrame, pack: RulePack) -> Column:
-    return V.has_key_specs(pack)
+    """Two key specs, one of them the item: a part must say what it is."""
+    return V.has_key_specs(pack) & pack.cols.norm("Item").isNotNull()
 
 
 def parts_spec(spark: SparkSession) -> PipelineSpec:

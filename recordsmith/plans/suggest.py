@@ -5,8 +5,7 @@ the lower-cased raw text, per field, restricted to the labels the catalogue
 declares for that field. Training is a Spark aggregation into a small table
 of (field, label, feature, count); prediction joins a value's features to
 that table, so only labels sharing a feature with the value are scored, and
-no pair of values is ever compared. The catalogue's own rules are applied
-first: when they resolve a value, that label is the suggestion.
+no pair of values is ever compared.
 """
 
 from __future__ import annotations
@@ -15,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordsmith import session
-from recordsmith.plans import display as D
 from recordsmith.plans import reports as REP
-from recordsmith.plans.reviews import latest_reviews, predicted_value
+from recordsmith.plans.reviews import latest_reviews
 from recordsmith.sources import tables as S
 
 LABEL_FIELDS = ("Brand", "Resolution", "PanelType", "AdaptiveSync",
@@ -87,18 +85,9 @@ def fit_model(spark: SparkSession, tables_dir: str, model_dir: str) -> str:
     return model_dir
 
 
-def _suggest(spark: SparkSession, tables_dir: str, model_dir: str, queries: DataFrame, id_col: str) -> DataFrame:
-    """Rules first, then the model; rows keep their id, suggestion and confidence."""
-    pack = D.display_spec(spark, tables_dir).pack
-    by_rule = predicted_value(pack, F.col("field"), F.col("raw"))
-    model = spark.read.parquet(model_dir)
-    learned = predict(model, queries, id_col)
-    return (queries.join(learned, id_col, "left")
-            .withColumn("_rule", by_rule)
-            .withColumn("suggestion", F.coalesce(F.col("_rule"), F.col("suggestion")))
-            .withColumn("confidence", F.when(F.col("_rule").isNotNull(), F.lit(1.0))
-                        .otherwise(F.col("confidence")))
-            .drop("_rule"))
+def _suggest(spark: SparkSession, model_dir: str, queries: DataFrame, id_col: str) -> DataFrame:
+    """The queries with the saved model's suggestion and confidence, null where it has none."""
+    return queries.join(predict(spark.read.parquet(model_dir), queries, id_col), id_col, "left")
 
 
 def train_label_suggester(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +96,7 @@ def train_label_suggester(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit_model(spark, tables_dir, model_dir)
     held = (_reviews_for_training(spark, tables_dir).filter(F.col("review_id") % HOLDOUT_MODULUS == 0)
             .select("review_id", "field", F.col("raw_value").alias("raw"), "canonical"))
-    out = _suggest(spark, tables_dir, model_dir, held, "review_id")
+    out = _suggest(spark, model_dir, held, "review_id")
     return out.select("review_id", "field", F.col("raw").alias("raw_value"), "canonical",
                       F.col("suggestion").alias("predicted"))
 
@@ -119,7 +108,5 @@ def suggest_labels_for_unresolved(spark: SparkSession, tables_dir: str, model_di
     unresolved = (REP.unresolved_values(spark, tables_dir)
                   .filter(F.col("field").isin(*LABEL_FIELDS))
                   .withColumn("_qid", F.concat_ws("\u0000", "field", "raw")))
-    out = _suggest(spark, tables_dir, model_dir, unresolved.select("_qid", "field", "raw", "n"), "_qid")
-    return out.select("field", "raw", "n", "suggestion",
-                      F.when(F.col("suggestion").isNotNull(), F.col("confidence")).alias("confidence"))
-
+    out = _suggest(spark, model_dir, unresolved.select("_qid", "field", "raw", "n"), "_qid")
+    return out.select("field", "raw", "n", "suggestion", "confidence")

@@ -48,6 +48,11 @@ VALUE_REVIEWS_SCHEMA = T.StructType([
     T.StructField("reviewed_at", T.TimestampType()),
 ])
 
+LISTING_PRODUCTS_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+])
+
 _LEAF = T.StringType()
 RECORD_SCHEMA = T.StructType(
     [T.StructField(n, _LEAF) for n in (
@@ -105,6 +110,16 @@ def read_display_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "display_rules", DISPLAY_RULES_SCHEMA)
 
 
+def read_proposed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole rule catalogue as it would be after a change."""
+    return read_table(spark, tables_dir, "proposed_rules", DISPLAY_RULES_SCHEMA)
+
+
+def read_listing_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scraper's product identifier of a message, where it read one."""
+    return read_table(spark, tables_dir, "listing_products", LISTING_PRODUCTS_SCHEMA)
+
+
 def read_display_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "display_fields", DISPLAY_FIELDS_SCHEMA)
 
