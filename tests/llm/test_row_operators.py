@@ -149,3 +149,20 @@ def test_spans_are_joined_in_order(spark):
     df = spark.createDataFrame([(row,)], f"s {spans.SPANS}")
     both = df.select(spans.joined(F.col("s"), secret_scan.KINDS, True), spans.joined(F.col("s"), secret_scan.KINDS, False)).first()
     assert tuple(both) == ("access:1:5,assign:9:20,hex:9:12", "assign:9:20,access:1:5,hex:9:12")
+
+
+def test_spans_apart_match_all_pairs():
+    rng = random.Random(7)
+    for _ in range(500):
+        taken = [spans.Span("a", s, s + rng.randint(1, 9)) for s in rng.choices(range(60), k=rng.randint(0, 6))]
+        found = [spans.Span("b", s, s + rng.randint(1, 9)) for s in sorted(rng.choices(range(60), k=rng.randint(0, 8)))]
+        kept = []
+        for s in found:
+            if all(s.end <= t.start or s.start >= t.end for t in taken + kept):
+                kept.append(s)
+        assert spans.apart(found, taken) == kept
+
+
+def test_address_with_thousands_of_zeros():
+    text = "0" * 9000 + "1.2.3.4"
+    assert pii.pattern_spans(text) == [spans.Span("ip", 0, len(text))]
