@@ -15,7 +15,7 @@ large group of copies is a single row in the comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -49,9 +49,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
     grams = map(b" ".join, zip(*(words[i:] for i in range(size)), strict=False))
     total, ones = len(words) - size + 1, np.zeros(64, np.int64)
     for _ in range(0, total, SHINGLES_AT_ONCE):
-        count = min(SHINGLES_AT_ONCE, total)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(g, SEED) for g, _ in zip(grams, range(count), strict=False)),
-                             np.uint64)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(g, SEED) for g in islice(grams, SHINGLES_AT_ONCE)), np.uint64)
         ones += np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
     return int.from_bytes(np.packbits(ones * 2 > total).tobytes(), "big")
 
