@@ -13,10 +13,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -291,26 +293,30 @@ def plausible(span: Span, text: str) -> bool:
 
 
 def fit_tagger(docs: DataFrame, most: int = SAMPLE) -> Tagger | None:
-    """Train on at most ``most`` windows of the documents, chosen by hash; None if no window has a span."""
+    """Train on at most ``most`` different windows of the documents, chosen by hash; None if no window has a span."""
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Classes and tags of a window after their hash, so that the first in order are a random choice. The first
+        # of all tasks are among the first of each, and copies count once.
+        first: set[bytes] = set()
         for batch in batches:
-            parts, tags = [], []
             for text in batch.column(0).to_pylist():
                 spans = pattern_spans(text)
                 for start in windows(text):
                     part = encode(text[start:start + WINDOW])
-                    parts.append(np.pad(part, (0, WINDOW - len(part)), constant_values=4).tolist())
-                    tags.append(tags_of(spans, start).tolist())
-            kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(parts, kind), pa.array(tags, kind)], ["x", "y"])
+                    codes = np.pad(part, (0, WINDOW - len(part)), constant_values=4)
+                    window = np.concatenate([codes, tags_of(spans, start)]).astype(np.uint8).tobytes()
+                    first.add(xxhash.xxh64_digest(window) + window)
+                    if len(first) > 2 * most:
+                        first = set(nsmallest(most, first))
+        yield pa.RecordBatch.from_arrays([pa.array(nsmallest(most, first), pa.binary())], ["window"])
     found = (docs.select("text").filter(F.col("text").rlike(POSSIBLE))
-             .mapInArrow(label, "x array<int>, y array<int>").withColumn("all", F.lit(0)))
+             .mapInArrow(label, "window binary").distinct().withColumn("all", F.lit(0)))
     # Ranked on the executors, so that the driver gets no more than the sample however many tasks there are.
-    rows = top_k_per_group(found, ["all"], [F.xxhash64("x", "y"), F.col("x"), F.col("y")], most).collect()
-    rows.sort(key=lambda r: r["rank"])
-    if not any(any(r["y"]) for r in rows):
+    rows = top_k_per_group(found, ["all"], [F.col("window")], most).collect()
+    sample = np.array([np.frombuffer(w, np.uint8, offset=8) for w in sorted(bytes(r["window"]) for r in rows)], np.int64)
+    if not sample.size or not sample[:, WINDOW:].any():
         return None
-    return train_tagger(np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows]))
+    return train_tagger(sample[:, :WINDOW], sample[:, WINDOW:])
 
 
 def all_spans(texts: list[str], model: Tagger | None) -> list[tuple[list[Span], list[Span]]]:

@@ -93,6 +93,16 @@ def test_tagger_learns_and_redacts(spark, docs_of):
     assert pii.fit_tagger(docs.limit(0)) is None
 
 
+def test_tagger_learns_from_different_windows(docs_of, monkeypatch):
+    monkeypatch.setattr(pii, "train_tagger", lambda x, y: (x, y))
+    # The addresses are made up for the test.
+    rows = [f"line {k} of all pages" for k in (1, 22, 333) for _ in range(100)] + ["a" * n + "@mail.example" for n in range(1, 21)]
+    x, y = pii.fit_tagger(docs_of([(i, t, "s") for i, t in enumerate(rows)]), 23)
+    assert len({tuple(w) for w in x.tolist()}) == len(x) == 23
+    assert y.any(axis=1).sum() == 20
+    assert len(pii.fit_tagger(docs_of([(i, t, "s") for i, t in enumerate(rows)]), 10)[0]) == 10
+
+
 def test_token_counts(spark, docs_of):
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
     rng, pool = random.Random(1), ["a", "B", "'s", " ", "  ", "\n", "é", "漢", "½", "²", "\x1c", "　", "!", "7", "<|endoftext|>", "😀"]
