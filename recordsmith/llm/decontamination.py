@@ -1,21 +1,19 @@
 """Find benchmark items in documents.
 
-Windows the size of the benchmark items slide over every document. A window and
-an item are both SimHash fingerprints of their five-word shingles. A multi-index holds, for every
-value of each 16-bit block, how many bits the nearest item differs there; the sum
-over the four blocks is at most the true distance, so no item within 11 differing
-bits is missed. Each candidate is then verified by the exact weighted similarity
-of its shingles.
-
-Items are grouped by length, so that a few window sizes serve a whole benchmark:
-an item is searched by the windows at its beginning and at its end.
+An item is in a document if some window of the item's length is similar enough:
+the weighted Jaccard similarity of their five-word shingles, counted with
+repeats. Shingles of few items weigh more.
+
+No such window is missed. A window that is similar enough lacks at most a fifth
+of the item's weight, so it has at least one of the item's rarest shingles that
+together weigh more than that. Only around those are windows compared, and there
+every one is: the shared weight is kept up to date while the window slides.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 from math import log
 
@@ -28,12 +26,7 @@ from recordsmith.llm.text import free_name, hashed_words, mixed
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 11
-BLOCKS = 4
-GROWTH = 1.15
-POSITIONS = 1 << 13
-GROUP = 16
-EVERY_BLOCK = np.arange(1 << 16, dtype=np.uint16)
+ROUNDING = 1e-9
 ITEMS_AT_ONCE = 4096
 MATCHES = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 
@@ -49,47 +42,6 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return total
 
 
-def running_sums(parts: np.ndarray, kind: type) -> np.ndarray:
-    """How many of the first n hashes set each bit, for every n; right modulo the range of ``kind``."""
-    groups = -(-len(parts) // GROUP)
-    sums = np.zeros((groups, GROUP, 64), kind)
-    sums.reshape(-1)[:64 * len(parts)] = np.unpackbits(parts.view(np.uint8))
-    for k in range(1, GROUP):
-        sums[:, k] += sums[:, k - 1]
-    sums[1:] += np.cumsum(sums[:-1, -1], axis=0, dtype=kind)[:, None]
-    return np.concatenate([np.zeros((1, 64), kind), sums.reshape(-1, 64)[:len(parts)]])
-
-
-def window_prints(parts: np.ndarray, sizes: list[int], most: int) -> Iterator[np.ndarray]:
-    """SimHash of the windows that begin in the first ``most`` places, an array for each window size.
-
-    A bit is set if over half of the shingles in the window set it.
-    """
-    sums = running_sums(parts, np.uint8 if max(sizes, default=0) < 256 else np.uint32)
-    for size in sizes:
-        count = max(0, min(most, len(parts) - size + 1))
-        yield np.packbits((sums[size:size + count] - sums[:count] > size // 2).ravel()).view(np.uint64)
-
-
-@dataclass
-class Probe:
-    """The search windows of all items of one length class."""
-    size: int
-    prints: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-    index: np.ndarray
-
-    def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and search windows that differ in at most the radius."""
-        blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-        least = reduce(np.add, (self.index[k][blocks[:, k]] for k in range(BLOCKS)))
-        maybe = np.flatnonzero(least <= RADIUS)
-        near = np.bitwise_count(prints[maybe, None] ^ self.prints) <= RADIUS
-        at, probe = np.nonzero(near)
-        return maybe[at], probe
-
-
 class ItemIndex:
     """Benchmark items, ready to be searched; an item of fewer than five words is never found."""
 
@@ -98,36 +50,30 @@ class ItemIndex:
         parts = [shingles(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
         spread = Counter(s for p in parts for s in set(p.tolist()))
         self.rarity = {s: 1 + log(len(items) / n) for s, n in spread.items()}
+        self.unknown = 1 + log(len(items) or 1)
         self.ids = [i for i, _ in items]
         self.sizes = [len(p) for p in parts]
         self.bags = [Counter(p.tolist()) for p in parts]
-        self.probes = self._probes(parts)
-
-    @staticmethod
-    def _probes(parts: list[np.ndarray]) -> list[Probe]:
-        classes = defaultdict(list)
-        for item, part in enumerate(parts):
-            if len(part):
-                size = 1
-                while (longer := max(size + 1, int(size * GROWTH))) <= len(part):
-                    size = longer
-                for offset in {0, len(part) - size}:
-                    classes[size].append((next(window_prints(part[offset:offset + size], [size], 1))[0], item, offset))
-        probes = []
-        for size, found in sorted(classes.items()):
-            prints = np.array([f[0] for f in found], np.uint64)
-            values = prints.view(np.uint16).reshape(-1, BLOCKS)
-            index = np.full((BLOCKS, 1 << 16), 16, np.uint8)
-            for k in range(BLOCKS):
-                for value in np.unique(values[:, k]):
-                    np.minimum(index[k], np.bitwise_count(EVERY_BLOCK ^ value), out=index[k])
-            probes.append(Probe(size, prints, np.array([f[1] for f in found]), np.array([f[2] for f in found]), index))
-        return probes
+        self.weights = [sum(self.rarity[s] * n for s, n in bag.items()) for bag in self.bags]
+        self.marks = self._marks()
+        self.marked = np.array(sorted(self.marks), np.uint64)
+
+    def _marks(self) -> dict[int, list[int]]:
+        """Items by their rarest shingles, of which every window that is similar enough has one."""
+        marks = defaultdict(list)
+        for item, bag in enumerate(self.bags):
+            spare = (1 - SIMILARITY + ROUNDING) * self.weights[item]
+            for s in sorted(bag, key=lambda s: (-self.rarity[s], s)):
+                marks[s].append(item)
+                spare -= self.rarity[s] * bag[s]
+                if spare < 0:
+                    break
+        return dict(marks)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of shingle counts; shingles of few items weigh more."""
         bag, seen = self.bags[item], Counter(window.tolist())
-        weigh = lambda s: self.rarity.get(s, 1 + log(len(self.ids)))
+        weigh = lambda s: self.rarity.get(s, self.unknown)
         shared = sum(weigh(s) * min(n, seen[s]) for s, n in bag.items() if s in seen)
         return shared / (sum(weigh(s) * n for s, n in (bag | seen).items()) or 1.0)
 
@@ -137,23 +83,56 @@ class ItemIndex:
         ``parts`` holds the shingles of all documents, ``bounds`` where each begins.
         """
         found: dict[int, dict[int, tuple[float, int]]] = defaultdict(dict)
-        longest = max((p.size for p in self.probes), default=0)
-        for low in range(0, len(parts), POSITIONS):
-            chunk = parts[low:low + POSITIONS + longest - 1]
-            for probe, prints in zip(self.probes, window_prints(chunk, [p.size for p in self.probes], POSITIONS), strict=True):
-                at, hits = probe.candidates(prints)
-                for place, hit in zip((at + low).tolist(), hits.tolist(), strict=True):
-                    self._verify(found, parts, bounds, place, int(probe.items[hit]), int(probe.offsets[hit]))
+        if not len(self.marked):
+            return found
+        nearest = self.marked[np.minimum(np.searchsorted(self.marked, parts), len(self.marked) - 1)]
+        places = np.flatnonzero(nearest == parts)
+        docs = np.searchsorted(bounds, places, "right") - 1
+        runs: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
+        for place, doc, shingle in zip(places.tolist(), docs.tolist(), parts[places].tolist(), strict=True):
+            for item in self.marks[shingle]:
+                known = runs[doc, item]
+                if known and place - known[-1][1] <= self.sizes[item]:
+                    known[-1][1] = place
+                else:
+                    known.append([place, place])
+        for (doc, item), known in runs.items():
+            low, high = int(bounds[doc]), int(bounds[doc + 1])
+            for first, last in known:
+                start = self._best_start(item, parts, low, high, first - self.sizes[item] + 1, last)
+                begin = max(low, start)
+                likeness = self.similarity(item, parts[begin:min(high, start + self.sizes[item])])
+                if likeness >= SIMILARITY - ROUNDING and likeness > found.get(doc, {}).get(item, (0.0, 0))[0]:
+                    found[doc][item] = (likeness, begin - low)
         return found
 
-    def _verify(self, found, parts, bounds, place: int, item: int, offset: int) -> None:
-        doc = int(np.searchsorted(bounds, place, "right")) - 1
-        first = max(int(bounds[doc]), place - offset)
-        last = min(int(bounds[doc + 1]), place - offset + self.sizes[item])
-        if first < last and found.get(doc, {}).get(item, (0.0, 0))[0] < 1:
-            likeness = self.similarity(item, parts[first:last])
-            if likeness >= SIMILARITY and likeness > found[doc].get(item, (0.0, 0))[0]:
-                found[doc][item] = (likeness, first - int(bounds[doc]))
+    def _best_start(self, item: int, parts: np.ndarray, low: int, high: int, first: int, last: int) -> int:
+        """Where the most similar window begins, from ``first`` to ``last``.
+
+        The document reaches from ``low`` to ``high``; windows that stick out of it are cut there.
+        """
+        size, bag, whole = self.sizes[item], self.bags[item], self.weights[item]
+        begin = max(low, first)
+        near = parts[begin:min(high, last + size)].tolist()
+        seen: dict[int, int] = defaultdict(int)
+        shared = total = most = 0.0
+        best = first
+        for place in range(begin, last + size):
+            if place < high:
+                s = near[place - begin]
+                weight = self.rarity.get(s, self.unknown)
+                total += weight
+                shared += weight if seen[s] < bag[s] else 0
+                seen[s] += 1
+            if place - size >= begin:
+                s = near[place - size - begin]
+                weight = self.rarity.get(s, self.unknown)
+                total -= weight
+                seen[s] -= 1
+                shared -= weight if seen[s] < bag[s] else 0
+            if place - size + 1 >= first and (likeness := shared / (whole + total - shared)) > most + ROUNDING:
+                most, best = likeness, place - size + 1
+        return best
 
 
 def matches(text: Column, index: ItemIndex) -> Column:

@@ -5,10 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordsmith.llm import chat_format, decontamination, pii, quality_rules, queries, secret_scan, spans, token_counts
+from recordsmith.llm.text import hashed_words
 
 WORDS = "the of and River stone; Lamp émue größe 漢字 a$b #x 12 under night window paper".split()
 
@@ -130,6 +133,45 @@ def test_benchmark_items_are_found(spark, docs_of):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_are_found(spark, docs_of):
+    rng = random.Random(9)
+    text = lambda n: [f"{rng.choice('bcdfg')}{rng.randint(0, 9000)}" for _ in range(n)]
+    items = [text(49 if i % 2 else 234) for i in range(120)]
+    docs = []
+    for i, item in enumerate(items):
+        edited = list(item)
+        # Each changed word changes five shingles: 40 of 50 stay the same, or 205 of 255.
+        for k in [rng.randint(4, 44)] if i % 2 else rng.sample(range(4, 230, 6), 5):
+            edited[k] = "changed"
+        docs.append((i, " ".join(text(60) + edited + text(60)), "s"))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(docs), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in found) == [(i, i, 60) for i in range(120)]
+
+
+def test_benchmark_search_matches_all_windows():
+    rng = random.Random(10)
+    text = lambda n: [rng.choice("abc") if rng.random() < 0.3 else f"w{rng.randint(0, 40)}" for _ in range(n)]
+    items = [text(rng.randint(5, 40)) for _ in range(8)] + [["a"] * 12]
+    index = decontamination.ItemIndex([(i, " ".join(t)) for i, t in enumerate(items)])
+    parts_of = lambda words: decontamination.shingles(hashed_words(pa.array([" ".join(words)]))[0])
+    several = 0
+    for _ in range(300):
+        item = list(rng.choice(items))
+        for _ in range(rng.randint(0, 2)):
+            item[rng.randrange(len(item))] = "changed"
+        doc = parts_of(text(rng.randint(0, 20)) + item[rng.randint(0, 2):len(item) - rng.randint(0, 2)] + text(rng.choice([0, 9])))
+        want = {}
+        for i, size in enumerate(index.sizes):
+            best = max((index.similarity(i, doc[max(0, p):p + size]) for p in range(1 - size, len(doc))), default=0)
+            if best >= decontamination.SIMILARITY - 1e-9:
+                want[i] = round(best, 9)
+        got = index.search(doc, np.array([0, len(doc)])).get(0, {})
+        assert {i: round(s, 9) for i, (s, _) in got.items()} == want
+        several += len(want)
+    assert several > 50
+
+
 def test_conversations_round_trip(spark):
     rng = random.Random(8)
     pool = [*chat_format.FOREIGN, chat_format.START, chat_format.MESSAGE, chat_format.END, "<|image|>", "\\", "\\\\", "<", "|", "ok", "\n", "é"]
