@@ -27,8 +27,10 @@ KEYWORD = "(password|passwd|secret|token|api_?key)"
 ASSIGN = re.compile(KEYWORD + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("(?<![0-9a-f])[0-9a-f]{16,}")
-TOKEN = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-POSSIBLE = f"(?i:{KEYWORD})|AKIA|[0-9a-f]{{16}}|[0-9]"
+# Characters and least length are those of assigned secrets; dots around a token are not part of it.
+TOKEN = re.compile("[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{10,}[A-Za-z0-9+/_=-]")
+PART = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+(?=\.)|(?<=\.)[A-Za-z0-9+/_=-]{12,}")
+POSSIBLE = "[A-Za-z0-9+/_.=-]{12}"
 EXAMPLES = 400
 SIGNIFICANCE = 0.01
 UNSEEN = 1e-3
@@ -161,22 +163,27 @@ def fit_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Format]:
     return formats
 
 
-def learned_spans(text: str, formats: dict[str, Format]) -> list[Span]:
-    """Tokens of letters and digits that fit a learned format, as the kind they fit best."""
-    found = []
-    for m in TOKEN.finditer(text):
-        if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]):
+def learned_spans(text: str, formats: dict[str, Format], taken: list[Span]) -> list[Span]:
+    """Tokens apart from the taken spans that fit a learned format, as the kind they fit best.
+
+    A token with dots is tried whole, then by its parts.
+    """
+    found: list[Span] = []
+    for tokens in (TOKEN, PART):
+        fitting = []
+        for m in tokens.finditer(text):
             fits = [(f.likelihood(m[0]) - f.least, kind) for kind, f in formats.items()]
             if fits and max(fits)[0] >= 0:
-                found.append(Span(max(fits)[1], *m.span()))
-    return found
+                fitting.append(Span(max(fits)[1], *m.span()))
+        found += apart(fitting, taken + found)
+    return sorted(found, key=lambda s: s.start)
 
 
 def find_secrets(text: Column, formats: dict[str, Format]) -> Column:
     """``base`` and ``added`` spans of each text; a null text has none."""
     def find(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         bases = [pattern_spans(t) for t in texts]
-        return [(base, apart(learned_spans(t, formats), base)) for t, base in zip(texts, bases, strict=True)]
+        return [(base, learned_spans(t, formats, base)) for t, base in zip(texts, bases, strict=True)]
 
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array) -> pa.Array:

@@ -71,6 +71,27 @@ def test_formats_find_unlabelled_tokens(spark, docs_of):
     assert all(len(got[i]["base"]) == 1 for i in range(200)) and not got[501]["base"] and not got[502]["added"]
 
 
+def test_formats_find_tokens_like_all_assigned_secrets():
+    # All secrets are made up for the test.
+    rng = random.Random(5)
+    some = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    forms = {"letters": lambda: some("GHKXZ", 13), "digits": lambda: some("0123456789", 12),
+             "dotted": lambda: ".".join(some("ghkxz789", 14) for _ in range(3))}
+    for form in forms.values():
+        examples = [form() for _ in range(300)]
+        learned = secret_scan.infer_format(examples)
+        learned.least = min(map(learned.likelihood, examples))
+        find = lambda text: [text[s.start:s.end] for s in secret_scan.learned_spans(text, {"assign": learned}, [])]
+        for secret in examples[:20]:
+            assert re.search(secret_scan.POSSIBLE, secret)
+            assert find(f"see {secret} here, or {secret}.") == [secret, secret]
+            assert find("international understanding, notwithstanding.") == []
+    key = examples[0].split(".")[0]
+    learned = secret_scan.infer_format([e.split(".")[0] for e in examples])
+    learned.least = learned.likelihood(key)
+    assert [s[1:] for s in secret_scan.learned_spans(f"A.B.{key}", {"assign": learned}, [])] == [(4, 18)]
+
+
 def test_personal_data_patterns():
     text = "é a.b@mail.example.com, 10.0.0.255 1.2.3.256 and 4111 1111 1111 1111 or 4111111111111112 or +1 (017) 555-7713. x@y @z.com"
     assert [(s.kind, text[s.start:s.end]) for s in pii.pattern_spans(text)] == [
