@@ -193,6 +193,14 @@ def test_benchmark_search_matches_all_windows():
     assert several > 50
 
 
+def test_benchmark_item_cut_off_at_the_end_of_a_batch():
+    words = [f"w{i}" for i in range(90)]
+    for size in range(10, 60):
+        index = decontamination.ItemIndex([(1, " ".join(words[:size]))])
+        doc = decontamination.shingles(hashed_words(pa.array([" ".join(words[60:] + words[:size - 1])]))[0])
+        assert index.search(doc, np.array([0, len(doc)]))[0][0][1] == 30
+
+
 def test_conversations_round_trip(spark):
     rng = random.Random(8)
     pool = [*chat_format.FOREIGN, chat_format.START, chat_format.MESSAGE, chat_format.END, "<|image|>", "\\", "\\\\", "<", "|", "ok", "\n", "é"]
