@@ -20,6 +20,8 @@ from recordsmith.plans import display as D
 from recordsmith.plans.pipeline import finish, run_pipeline
 from recordsmith.sources import tables as S
 
+EXPORT_SCHEMA = "ingest_date date, key string, msg_id bigint, record string"
+
 
 def accepted_records(cleaned: DataFrame) -> DataFrame:
     """Accepted rows as sink records: the MD5 key and the record's JSON text."""
@@ -56,11 +58,16 @@ def export_accepted_by_day(cleaned: DataFrame, out_dir: str) -> None:
      .partitionBy("ingest_date").parquet(out_dir))
 
 
+def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything exported so far; the declared schema also reads a folder without any date."""
+    return spark.read.schema(EXPORT_SCHEMA).parquet(out_dir).select("ingest_date", "key", "msg_id", "record")
+
+
 def export_by_ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export accepted records to a folder partitioned by ingest date and read it back."""
     folder = session.job_folder(spark, "export-by-ingest-day")
     export_accepted_by_day(D.clean_listings_batch(spark, tables_dir), folder)
-    return spark.read.parquet(folder).select("ingest_date", "key", "msg_id", "record")
+    return read_export(spark, folder)
 
 
 # --- resuming by source offsets ----------------------------------------------

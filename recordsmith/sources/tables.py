@@ -91,19 +91,21 @@ def read_listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_feed", LISTING_FEED_SCHEMA)
 
 
-def read_listing_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as an append-only stream of parquet files landing in ``source_dir``.
+def listing_feed_files(tables_dir: str) -> str:
+    """The feed's files as a streaming source, whether the table is one file or a folder of files.
 
-    ``file_glob`` restricts the files taken from the folder (for example the
-    one file of a table in a folder of tables).
+    A streaming source refuses the path of a single file but takes a pattern
+    that matches it, hence the bracket.
     """
+    return f"{tables_dir.rstrip('/')}/listing_feed.parque[t]"
+
+
+def read_listing_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed as an append-only stream of the parquet files that land in ``source`` (a folder or a pattern)."""
     reader = spark.readStream.schema(LISTING_FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def read_display_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ stream. Outputs:
 * windowed counts run in update mode into an upsert folder: every
   micro-batch writes its changed groups to ``batch=<id>`` (overwritten on
   retry, so idempotent), and readers take each group's row from the latest
-  batch.
+  batch. Every so many batches one holds the current row of all groups, so
+  that readers need none before it.
+
+The jobs read a feed stored as one file or as a folder of files, and one
+without rows gives results without rows.
 
 Every job keeps its checkpoint and sinks under a folder of the session's
 shared checkpoint root (see :mod:`recordsmith.session`).
@@ -22,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from recordsmith import session
@@ -32,23 +37,23 @@ from recordsmith.plans import display as D
 from recordsmith.plans.pipeline import PipelineSpec, finish, run_pipeline
 from recordsmith.sources import tables as S
 
-FEED_FILE = "listing_feed.parquet"
 WATERMARK = "31 days"
+CLEANED_SCHEMA = ("msg_id bigint, ingest_ts timestamp, key string, reason string, raw string, record string, "
+                  "status string")
 CLEANED_COLUMNS = ["msg_id", "ingest_ts", "key", "status", "reason", "raw", "record"]
+FULL_BATCH_EVERY = 50
 
 
-def cleaned_stream(spark: SparkSession, source_dir: str, spec: PipelineSpec, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed read as a stream and cleaned: public columns plus the working columns."""
-    feed = S.read_listing_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    return run_pipeline(feed, spec)
+def cleaned_stream(spark: SparkSession, source: str, spec: PipelineSpec, max_files_per_trigger: int | None = None,
+                   fields: Sequence[str] | None = None) -> DataFrame:
+    """The feed read as a stream and cleaned: public columns plus the working columns (of ``fields``, if given)."""
+    return run_pipeline(S.read_listing_feed_stream(spark, source, max_files_per_trigger), spec, fields=fields)
 
 
-def start_cleaning(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, spec: PipelineSpec,
-                   file_glob: str | None = None, available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_cleaning(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str, spec: PipelineSpec,
+                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the continuous cleaning job: append every cleaned message to the status-partitioned sink."""
-    cleaned = finish(cleaned_stream(spark, source_dir, spec, file_glob, max_files_per_trigger), spec)
+    cleaned = finish(cleaned_stream(spark, source, spec, max_files_per_trigger), spec)
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .partitionBy("status")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
@@ -58,7 +63,7 @@ def start_cleaning(spark: SparkSession, source_dir: str, sink_dir: str, checkpoi
 
 def read_cleaning_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Everything the cleaning job has committed, read through the sink's commit log."""
-    return spark.read.parquet(sink_dir).select(*CLEANED_COLUMNS)
+    return spark.read.schema(CLEANED_SCHEMA).parquet(sink_dir).select(*CLEANED_COLUMNS)
 
 
 def accepted_sink_view(sink: DataFrame) -> DataFrame:
@@ -82,15 +87,22 @@ def clean_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the feed as a stream into the accepted and rejected sinks; returns what the sinks hold."""
     spec = D.display_spec(spark, tables_dir)
     folder = session.job_folder(spark, "clean-listings-stream")
-    _run(start_cleaning(spark, tables_dir, f"{folder}/sink", f"{folder}/checkpoint", spec, file_glob=FEED_FILE))
+    _run(start_cleaning(spark, S.listing_feed_files(tables_dir), f"{folder}/sink", f"{folder}/checkpoint", spec))
     return read_cleaning_sink(spark, f"{folder}/sink")
 
 
 # --- stateful jobs -----------------------------------------------------------
 
-def start_upsert(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Run an update-mode aggregation, writing each micro-batch's changed groups to ``batch=<id>``."""
+def start_upsert(df: DataFrame, keys: Sequence[str], out_dir: str, checkpoint_dir: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Run an update-mode aggregation by ``keys``, writing each micro-batch's changed groups to ``batch=<id>``.
+
+    Every ``FULL_BATCH_EVERY``-th batch holds the current row of every group.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FULL_BATCH_EVERY == 0:
+            earlier = _upserts(batch.sparkSession, out_dir, batch.schema, batch_id - 1)
+            batch = _latest(earlier.unionByName(batch.withColumn("batch", F.lit(batch_id))), keys)
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     writer = (df.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -99,11 +111,33 @@ def start_upsert(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now
     return writer.start()
 
 
-def read_upserts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema_cols: Sequence[str]) -> DataFrame:
+def _upserts(spark: SparkSession, out_dir: str, schema: T.StructType, last: int | None = None) -> DataFrame:
+    """Changed groups with their ``batch``, from the newest full batch on; ``last`` leaves out later batches."""
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(stored).parquet(out_dir)
+    if last is None:
+        last = rows.agg(F.max("batch")).first()[0] or 0
+    return rows.filter(F.col("batch").between(last - last % FULL_BATCH_EVERY, last))
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_r"))
+            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values]))
+
+
+def read_upserts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The current row of each group: the one from the latest micro-batch that updated it."""
-    rows = spark.read.parquet(out_dir)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in schema_cols if c not in keys]), "batch").alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in schema_cols if c not in keys])
+    return _latest(_upserts(spark, out_dir, schema), keys).select(*schema.names)
+
+
+def upsert_and_read(spark: SparkSession, df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Run an update-mode stream to completion into a fresh upsert folder and read its current rows."""
+    folder = session.job_folder(spark, name)
+    # A feed without files starts no batch; an empty one makes the folder readable.
+    spark.createDataFrame([], df.schema).write.parquet(f"{folder}/out/batch=0")
+    _run(start_upsert(df, keys, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_upserts(spark, f"{folder}/out", keys, df.schema)
 
 
 def append_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -115,13 +149,13 @@ def append_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     _run(writer.start())
-    return spark.read.parquet(f"{folder}/sink")
+    return spark.read.schema(df.schema).parquet(f"{folder}/sink")
 
 
 def dedup_redelivered_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop redelivered messages before cleaning, with deduplication state bounded by a watermark."""
     session.prepare(spark)
-    feed = S.read_listing_feed_stream(spark, tables_dir, FEED_FILE)
+    feed = S.read_listing_feed_stream(spark, S.listing_feed_files(tables_dir))
     deduped = feed.withWatermark("ingest_ts", WATERMARK).dropDuplicatesWithinWatermark(["msg_id"])
     out = append_and_read(spark, deduped, "dedup-redelivered-stream")
     return out.select(*[f.name for f in S.LISTING_FEED_SCHEMA.fields])
@@ -134,13 +168,10 @@ def _hourly(cleaned: DataFrame, *extra) -> DataFrame:
 def status_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly outcome counts as a stream; returns the final count per (hour, status, reason)."""
     spec = D.display_spec(spark, tables_dir)
-    cleaned = cleaned_stream(spark, tables_dir, spec, FEED_FILE)
+    cleaned = cleaned_stream(spark, S.listing_feed_files(tables_dir), spec, fields=())
     counts = (_hourly(cleaned, "status", "reason").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("window.start").alias("window_start"), "status", "reason", "n"))
-    folder = session.job_folder(spark, "status-counts-hourly")
-    _run(start_upsert(counts, f"{folder}/out", f"{folder}/checkpoint"))
-    return read_upserts(spark, f"{folder}/out", ["window_start", "status", "reason"],
-                        ["window_start", "status", "reason", "n"])
+    return upsert_and_read(spark, counts, ["window_start", "status", "reason"], "status-counts-hourly")
 
 
 def status_counts_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,19 +200,18 @@ def reject_rate_alerts_stream(spark: SparkSession, tables_dir: str, min_rows: in
 def distinct_keys_hourly_stream_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct keys per ingest hour, estimated continuously with HyperLogLog++ state."""
     spec = D.display_spec(spark, tables_dir)
-    cleaned = cleaned_stream(spark, tables_dir, spec, FEED_FILE).filter(F.col("key").isNotNull())
+    cleaned = (cleaned_stream(spark, S.listing_feed_files(tables_dir), spec, fields=())
+               .filter(F.col("key").isNotNull()))
     counts = (_hourly(cleaned).agg(F.count(F.lit(1)).alias("n_rows"),
                                    F.approx_count_distinct("key", rsd=0.01).cast("double").alias("approx_keys"))
               .select(F.col("window.start").alias("window_start"), "n_rows", "approx_keys"))
-    folder = session.job_folder(spark, "distinct-keys-hourly")
-    _run(start_upsert(counts, f"{folder}/out", f"{folder}/checkpoint"))
-    return read_upserts(spark, f"{folder}/out", ["window_start"], ["window_start", "n_rows", "approx_keys"])
+    return upsert_and_read(spark, counts, ["window_start"], "distinct-keys-hourly")
 
 
 def late_scrapes_stream(spark: SparkSession, tables_dir: str, max_lag_s: int = 3600) -> DataFrame:
     """Messages whose scrape happened more than an hour before ingest, flagged as they arrive (no state)."""
     spec = D.display_spec(spark, tables_dir)
-    cleaned = cleaned_stream(spark, tables_dir, spec, FEED_FILE)
+    cleaned = cleaned_stream(spark, S.listing_feed_files(tables_dir), spec)
     t = VAL.scrape_seconds(spec.pack.cols.norm("FoundTime"))
     lag = VAL.epoch_seconds_floor(F.col("ingest_ts")) - t
     # "more than max_lag_s after" compares exact microseconds; lag_s itself is rounded down
@@ -194,7 +224,7 @@ def late_scrapes_stream(spark: SparkSession, tables_dir: str, max_lag_s: int = 3
 def new_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product key once, the first time an accepted listing for it arrives (seen keys in checkpointed state)."""
     spec = D.display_spec(spark, tables_dir)
-    cleaned = cleaned_stream(spark, tables_dir, spec, FEED_FILE)
+    cleaned = cleaned_stream(spark, S.listing_feed_files(tables_dir), spec)
     firsts = (cleaned.filter((F.col("status") == RT.ACCEPTED) & F.col("key").isNotNull())
               .select("key", "msg_id", "ingest_ts", P.record_json(F.col("_rec"), spec.pack).alias("record"))
               .dropDuplicates(["key"]))

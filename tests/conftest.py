@@ -32,6 +32,20 @@ def odd_tables(data_root) -> str:
         os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
 
 
+@pytest.fixture
+def tables_with(spark, small_tables, tmp_path):
+    """A folder with the small tables in which some are replaced by the given DataFrames."""
+    def make(**changed):
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        for name in os.listdir(small_tables):
+            if name.removesuffix(".parquet") not in changed:
+                os.symlink(os.path.join(small_tables, name), os.path.join(folder, name))
+        for name, df in changed.items():
+            df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+        return folder
+    return make
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")
