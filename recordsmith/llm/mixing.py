@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsmith import session
-from recordsmith.llm.text import free_name, text_key, word_count
+from recordsmith.llm.text import free_name, row_key, text_key, word_count
 
 OFFSET_STEPS = 1 << 20
 
@@ -51,30 +51,31 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
 
 
 def sample_copies(docs: DataFrame, weights: Sequence[float], most: float, seed: int = 0) -> DataFrame:
-    """How often each document is taken: one row per document key.
+    """How often each document row is taken.
 
-    Columns: ``doc_id, text_key, source, size`` (words), ``n_rows`` (rows with
-    that key), ``source_size, target, copies``. Rows that repeat a document
-    (equal id, text and source) share one draw. A null text has size 0; sources
-    without words get target 0 and no copies. The same rows give the same sample.
+    Columns: ``doc_id, text_key, row_key, source, size`` (words), ``source_size,
+    target, copies``. Rows that repeat a document have places of their own on the
+    line, so they are taken as evenly as any others. A null text has size 0;
+    sources without words get target 0 and no copies. The same rows give the
+    same sample.
     """
     session.checkpoint_root(docs.sparkSession)
-    keys = (docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "source",
-                        word_count(F.col("text")).alias("size"))
-            .groupBy("doc_id", "text_key", "source", "size").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint())
-    order = [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("text_key")]
-    # The id of a row is its partition and its place there: sorted ranges give a global order.
-    place = F.monotonically_increasing_id()
-    ranked = (keys.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("place", place)
+    keys = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), row_key(docs).alias("row_key"), "source",
+                       word_count(F.col("text")).alias("size"))
+    order = [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("text_key"),
+             F.col("row_key")]
+    # The id of a row is its partition and its place there: sorted ranges give a global order. The spread
+    # lets equal rows, whose order does not matter, lie in several ranges.
+    place, spread = F.monotonically_increasing_id(), F.col("spread")
+    ranked = (keys.withColumn("spread", place).checkpoint().repartitionByRange(*order, spread)
+              .sortWithinPartitions(*order, spread).drop("spread").withColumn("place", place)
               .withColumns({"block": F.shiftright("place", 33), "place": F.col("place").bitwiseAND((1 << 33) - 1)})
               .checkpoint())
     blocks = ranked.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
     upto = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("block", F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("start"))
     placed = ranked.join(starts, "block").withColumn("rank", F.col("start") + F.col("place"))
-    totals = placed.groupBy("source").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"),
-                                          F.min("rank").alias("first_rank"))
+    totals = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("rank").alias("first_rank"))
     targets = source_targets(totals.select("source", "source_size"), weights, most)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
     sources = (totals.drop("source_size").join(targets.withColumnRenamed("source", "named"),
@@ -84,20 +85,21 @@ def sample_copies(docs: DataFrame, weights: Sequence[float], most: float, seed:
     at = F.col("rank") - F.col("first_rank")
     marks = lambda n: F.floor(n * F.col("expected") + F.col("offset"))
     return (placed.join(sources, F.col("source").eqNullSafe(F.col("named")))
-            .select("doc_id", "text_key", "source", "size", "n_rows", "source_size", "target",
+            .select("doc_id", "text_key", "row_key", "source", "size", "source_size", "target",
                     F.least(marks(at + 1) - marks(at), F.ceil(F.lit(float(most)))).alias("copies")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], most: float, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document row as often as it is taken; columns stay."""
-    taken = (sample_copies(docs, weights, most, seed).filter(F.col("copies") > 0)
-             .select(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_key"),
-                     F.col("source").alias("taken_source"), "copies"))
-    key = free_name(docs, "text_key")
-    keyed = docs.withColumn(key, text_key(F.col("text")))
-    same = (keyed["doc_id"].eqNullSafe(taken["taken_id"]) & (keyed[key] == taken["taken_key"])
-            & keyed["source"].eqNullSafe(taken["taken_source"]))
-    copy = free_name(docs, "copy")
-    return (keyed.join(taken, same)
+    """The mixed corpus: each document row as often as it is taken; columns stay.
+
+    Rows equal in all columns (maps aside) are gathered into one, which stands
+    for the copies of all.
+    """
+    text, row, copy = (free_name(docs, n) for n in ("text_key", "row_key", "copy"))
+    taken = (sample_copies(docs, weights, most, seed).groupBy(F.col("text_key").alias("taken_text"),
+                                                              F.col("row_key").alias("taken_row"))
+             .agg(F.sum("copies").alias("copies")).filter(F.col("copies") > 0))
+    keyed = docs.withColumns({text: text_key(F.col("text")), row: row_key(docs)}).dropDuplicates([text, row])
+    return (keyed.join(taken, (keyed[text] == taken["taken_text"]) & (keyed[row] == taken["taken_row"]))
             .select(*[keyed[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["copies"])).alias(copy))
             .drop(copy))

@@ -25,7 +25,8 @@ from recordsmith import session
 from recordsmith.llm.text import SPACES, let, words
 
 FEATURES = ("word_length", "symbol_share", "repeat_share", "distinct_share", "line_repeat_share", "line_words")
-POSITION_BITS = 24
+POSITION_BITS = 31  # a text has fewer places than that
+VERDICT = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 Columns = Callable[[str], Column]
 
 
@@ -223,14 +224,14 @@ def _learned(stats: DataFrame, labels: DataFrame) -> DecisionList:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per document row: ``doc_id``, counts, features, ``base_failed`` and ``kept``.
+    """One row per document row: ``doc_id``, main counts, ``base_failed``, ``kept``, other counts and features.
 
     A null text counts as empty and fails for its length. ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 poor); it may be empty.
     """
     stats = document_statistics(docs)
-    return stats.withColumns({"base_failed": base_failed(),
-                              "kept": ~base_failed() & _learned(stats, labels).good()})
+    judged = stats.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & _learned(stats, labels).good()})
+    return judged.select(*VERDICT, *[c for c in judged.columns if c not in VERDICT])
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.llm import (chat_format, decontamination, language_id, mixing, pii, quality_rules, secret_scan, simhash,
-                             spans, token_counts, toxicity)
+from recordsmith.llm import (chat_format, decontamination, filter_audit, language_id, lexical_search, mixing, pii,
+                             quality_rules, secret_scan, set_join, simhash, spans, token_counts, toxicity)
 from recordsmith.llm.samples import remainder
 
 SHINGLE, DISTANCE = 3, 2
 SOURCE_WEIGHTS, MOST_COPIES = (1, 2, 3), 3
+SET_SHINGLE, SET_PERCENT = 5, 85
+BEST_DOCUMENTS = 20
 TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 
 
@@ -41,8 +43,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes from every document, with the size and target of its source."""
     taken = mixing.sample_copies(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, MOST_COPIES)
-    rows = taken.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def _span_report(docs: DataFrame, found, kinds: tuple[str, ...], by_start: bool) -> DataFrame:
@@ -115,3 +116,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held = read_table(spark, tables_dir, "documents"), remainder(F.col("doc_id"), 4) == 2
     found = language_id.identify_languages(docs, ~held)
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best documents for every benchmark item by the terms that they share."""
+    return lexical_search.search_items(read_table(spark, tables_dir, "documents"),
+                                       read_table(spark, tables_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def set_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document whose shingle sets are similar, and whether it is the one to keep."""
+    found = set_join.set_duplicates(read_table(spark, tables_dir, "documents"), SET_SHINGLE, SET_PERCENT)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes at each step of every order, by language, and its fair share."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

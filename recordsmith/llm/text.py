@@ -46,24 +46,29 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def row_key(df: DataFrame) -> Column:
+    """A hash of the whole row but for columns with maps, which have no order."""
+    return F.xxhash64(*[df[f"`{f.name}`"] for f in df.schema if "map<" not in f.dataType.simpleString()])
+
+
 # Hashed words ---------------------------------------------------------------
 
 BLOCK = 1 << 20
-LONGEST_WORD = 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 POWERS = np.cumprod(np.full(BLOCK, MULTIPLIER, np.uint64), dtype=np.uint64)
 
 
 def byte_table(separators: bytes) -> np.ndarray:
-    """Lower-cases A-Z and maps ``separators`` to zero; other bytes stay."""
+    """Lower-cases A-Z and maps ``separators`` to zero; other bytes stay, but a zero that is none becomes 255."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[ord("A"):ord("Z") + 1] += 32
     table[list(separators)] = 0
     return table
 
 
-PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
-WORD_BYTES = byte_table(PUNCTUATION)
+TERM_BYTES = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
+WORD_BYTES = byte_table(SPACES.encode())
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -85,41 +90,46 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
-def hashed_words(texts: pa.Array, prefix: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """Hash every word (letters and digits, ASCII case ignored) of a batch of texts.
+def hashed_words(texts: pa.Array, prefix: int = 0,
+                 table: np.ndarray = TERM_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Hash every word of a batch of texts, ASCII case ignored.
 
-    Returns the hashes in order, the index of each text's first word (one more
-    entry at the end) and, with ``prefix``, hashes of each word's first bytes.
-    Memory beyond the result is bounded by a block of text, whatever the length
-    of a text; words over 64 KB may be cut.
+    ``table`` says what parts words: with ``TERM_BYTES`` all ASCII characters but
+    letters and digits, with ``WORD_BYTES`` only spaces. Returns the hashes in
+    order, the index of each text's first word (one more entry at the end) and,
+    with ``prefix``, hashes of each word's first bytes. Memory beyond the result
+    is bounded by a block of text, whatever the length of a text or a word.
     """
     data, bounds = utf8(texts)
-    begins, hashes, heads = [], [], []
-    low, end = int(bounds[0]), int(bounds[-1])
-    while low < end:
-        high = min(low + BLOCK, end)
-        if high < end:
-            back = max(low, high - LONGEST_WORD)
-            gaps = np.flatnonzero(WORD_BYTES[data[back:high]] == 0)
-            high = back + int(gaps[-1]) + 1 if len(gaps) else high
-        block = WORD_BYTES[data[low:high]]
+    begins, sums, heads = [], [], []
+    carried = 0  # bytes so far of the word that goes on in the next block
+    for low in range(int(bounds[0]), int(bounds[-1]), BLOCK):
+        block = table[data[low:min(low + BLOCK, int(bounds[-1]))]]
         inside = block != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1]
-        edges = bounds[np.searchsorted(bounds, low):np.searchsorted(bounds, high)] - low
+        edges = bounds[np.searchsorted(bounds, low):np.searchsorted(bounds, low + len(block))] - low
         first[edges] = inside[edges]
         starts = np.flatnonzero(first)
+        goes_on = carried > 0 and inside[0] and not (len(edges) and edges[0] == 0)
         if len(starts):
             place = _places(starts, len(block))
-            value = block * POWERS[place]
-            hashes.append(mixed(np.add.reduceat(value, starts)))
+            if goes_on:
+                place[:starts[1] if len(starts) > 1 else None] += carried
+            value = block * POWERS[place % len(POWERS)]
+            found = [np.add.reduceat(value, starts)]
             if prefix:
-                heads.append(mixed(np.add.reduceat(np.where(place < prefix, value, np.uint64(0)), starts)))
-            begins.append(starts + low)
-        low = high
+                found.append(np.add.reduceat(np.where(place < prefix, value, np.uint64(0)), starts))
+            for kept, new in zip((sums, heads), found, strict=False):
+                if goes_on:
+                    kept[-1][-1:] += new[:1]
+                if len(starts) > goes_on:
+                    kept.append(new[int(goes_on):])
+            begins.append(starts[int(goes_on):] + low)
+        carried = int(place[-1]) + 1 if len(starts) and inside[-1] else 0
     joined = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return (joined(hashes, np.uint64), np.searchsorted(joined(begins, np.int64), bounds),
-            joined(heads, np.uint64) if prefix else None)
+    return (mixed(joined(sums, np.uint64)), np.searchsorted(joined(begins, np.int64), bounds),
+            mixed(joined(heads, np.uint64)) if prefix else None)
 
 
 def _places(starts: np.ndarray, length: int) -> np.ndarray:
