@@ -8,6 +8,9 @@ No such window is missed. A window that is similar enough lacks at most a fifth
 of the item's weight, so it has at least one of the item's rarest shingles that
 together weigh more than that. Only around those are windows compared, and there
 every one is: the shared weight is kept up to date while the window slides.
+
+Items of fewer than five words have no such shingle and are found where all
+their words occur in a row.
 """
 
 from __future__ import annotations
@@ -31,19 +34,19 @@ ITEMS_AT_ONCE = 4096
 MATCHES = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each run of five words."""
-    count = len(hashes) - SHINGLE + 1
+def shingles(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    count = len(hashes) - size + 1
     if count < 1:
         return np.zeros(0, np.uint64)
     total = np.zeros(count, np.uint64)
-    for k in range(SHINGLE):
+    for k in range(size):
         total = mixed(total * np.uint64(31) + hashes[k:k + count])
     return total
 
 
 class ItemIndex:
-    """Benchmark items, ready to be searched; an item of fewer than five words is never found."""
+    """Benchmark items, ready to be searched; an item without words is never found."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         hashes, bounds, _ = hashed_words(pa.array([t for _, t in items], pa.string()))
@@ -55,6 +58,11 @@ class ItemIndex:
         self.sizes = [len(p) for p in parts]
         self.bags = [Counter(p.tolist()) for p in parts]
         self.weights = [sum(self.rarity[s] * n for s, n in bag.items()) for bag in self.bags]
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            if 0 < b - a < SHINGLE:
+                self.short[int(b - a)][int(shingles(hashes[a:b], int(b - a))[0])].append(item)
+        self.short = {size: dict(runs) for size, runs in self.short.items()}
         self.marks = self._marks()
         self.marked = np.array(sorted(self.marks), np.uint64)
 
@@ -106,6 +114,16 @@ class ItemIndex:
                     found[doc][item] = (likeness, begin - low)
         return found
 
+    def search_short(self, hashes: np.ndarray, bounds: np.ndarray, found: dict[int, dict[int, tuple[float, int]]]) -> None:
+        """Add the short items that occur word for word; ``hashes`` holds the words of all documents."""
+        for size, known in self.short.items():
+            runs = shingles(hashes, size)
+            for place in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))):
+                doc = int(np.searchsorted(bounds, place, "right")) - 1
+                if place + size <= bounds[doc + 1]:
+                    for item in known[int(runs[place])]:
+                        found[doc].setdefault(item, (1.0, int(place - bounds[doc])))
+
     def _best_start(self, item: int, parts: np.ndarray, low: int, high: int, first: int, last: int) -> int:
         """Where the most similar window begins, from ``first`` to ``last``.
 
@@ -146,6 +164,7 @@ def matches(text: Column, index: ItemIndex) -> Column:
         starts = np.concatenate([[0], np.cumsum(counts)])
         keep = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], counts)
         found = index.search(parts[keep], starts)
+        index.search_short(hashes, bounds, found)
         rows = [[{"item_id": index.ids[i], "similarity": s, "first_word": w} for i, (s, w) in found[d].items()]
                 if d in found else [] for d in range(len(texts))]
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()),

@@ -247,3 +247,11 @@ def test_spans_apart_match_all_pairs():
 def test_address_with_thousands_of_zeros():
     text = "0" * 9000 + "1.2.3.4"
     assert pii.pattern_spans(text) == [spans.Span("ip", 0, len(text))]
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark, docs_of):
+    items = [(1, "Yes"), (2, "the red fox"), (3, "one two three four"), (4, ""), (5, None), (6, "yes")]
+    docs = [(1, "oh YES, the red, fox", "s"), (2, "the red", "s"), (3, "fox one two", "s"), (4, "three four", "s"),
+            (5, "zero one two three four", "s"), (6, None, "s"), (7, "yesterday", "s")]
+    found = decontamination.find_leaks(docs_of(docs).coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1.0, 1), (1, 2, 1.0, 2), (1, 6, 1.0, 1), (5, 3, 1.0, 1)]
