@@ -31,7 +31,8 @@ from recordsmith.operators.components import connected_components
 TREES = 7
 BRANCHES = 2
 BRANCH_TOKENS = 24
-SMALL_NODE = 400
+SMALL_NODE = 2000  # comparing that many sets costs about as much as reading them
+TEXTS_AT_ONCE = 256
 SMALL_WEIGHT = 1 << 22  # shingles
 THINNED = 0.85
 MOST_LEVELS = 12
@@ -163,8 +164,8 @@ def linked_sets(tasks: DataFrame, size: int, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries() -> Iterator[tuple[int, bytes, np.ndarray]]:
             for batch in batches:
-                for low in range(0, len(batch), SMALL_NODE):
-                    part = batch.slice(low, SMALL_NODE)
+                for low in range(0, len(batch), TEXTS_AT_ONCE):
+                    part = batch.slice(low, TEXTS_AT_ONCE)
                     yield from zip(part["task"].to_pylist(), part["set_key"].to_pylist(),
                                    shingle_sets(part["text"], size), strict=True)
         for _, task in groupby(entries(), key=lambda e: e[0]):
