@@ -153,22 +153,22 @@ def _field_view(spark: SparkSession, tables_dir: str, names=None, **kinds) -> tu
     return N.field_values_long(reaching_normalization(cleaned), pack, chosen, ["msg_id"], **kinds), spec
 
 
+def _rule_view(spark: SparkSession, tables_dir: str, kind: str, **columns) -> DataFrame:
+    """Field texts with the outcome of one kind of rule; only fields that have such rules are computed."""
+    spec = display_spec(spark, tables_dir)
+    names = [n for n in spec.pack.rule_fields if n in getattr(spec.pack, kind)]
+    cleaned = run_pipeline(S.read_listing_feed(spark, tables_dir), spec, keep=("msg_id",), fields=names)
+    return N.field_values_long(reaching_normalization(cleaned), spec.pack, names, ["msg_id"], with_resolved=False, **columns)
+
+
 def extract_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-match extraction of each field text that has extract rules."""
-    cleaned, spec = cleaned_feed(spark, tables_dir)
-    pack = spec.pack
-    names = [n for n in pack.rule_fields if n in pack.extract]
-    return N.field_values_long(reaching_normalization(cleaned), pack, names, ["msg_id"],
-                               with_extract=True, with_resolved=False)
+    return _rule_view(spark, tables_dir, "extract", with_extract=True)
 
 
 def canonicalize_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest canonical label found in each field text that has label rules."""
-    cleaned, spec = cleaned_feed(spark, tables_dir)
-    pack = spec.pack
-    names = [n for n in pack.rule_fields if n in pack.labels]
-    return N.field_values_long(reaching_normalization(cleaned), pack, names, ["msg_id"],
-                               with_label=True, with_resolved=False)
+    return _rule_view(spark, tables_dir, "labels", with_label=True)
 
 
 def resolve_field(spark: SparkSession, tables_dir: str) -> DataFrame:

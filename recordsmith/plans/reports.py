@@ -295,16 +295,20 @@ def distinct_keys_daily_approx(spark: SparkSession, tables_dir: str) -> DataFram
                  F.approx_count_distinct("key", rsd=0.01).cast("double").alias("approx_keys")))
 
 
-def unresolved_heavy_hitters_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k most frequent unresolved raw texts per field.
+def unresolved_heavy_hitters_approx(spark: SparkSession, tables_dir: str, k: int = 10,
+                                    tracked: int = 20_000) -> DataFrame:
+    """The k most frequent unresolved raw texts per field, in one pass with bounded memory.
 
-    Counts are exact (partial aggregation keeps memory per task bounded by the
-    distinct texts it sees); the ranking is a salted two-level top-k, so no
-    task ranks a whole field.
+    Each task keeps a frequency summary of at most ``tracked`` texts per field,
+    and only summaries are shuffled and merged. A count may be too high by at most
+    a thousandth of the field's rows; it is exact for fields with fewer texts.
     """
-    counts = unresolved_values(spark, tables_dir).select("field", "raw", F.col("n").alias("est_n"))
-    return (top_k_per_group(counts, ["field"], [F.col("est_n").desc(), F.col("raw").asc()], k)
-            .select("field", "raw", "est_n"))
+    long, _ = _resolved_long(spark, tables_dir)
+    summary = F.call_function("approx_top_k", F.col("raw"), F.lit(min(tracked, 100 * k)), F.lit(tracked))
+    found = (long.filter(F.col("resolved").isNull()).groupBy("field").agg(summary.alias("top"))
+             .select("field", F.inline("top").alias("raw", "est_n")))
+    order = Window.partitionBy("field").orderBy(F.col("est_n").desc(), F.col("raw"))
+    return found.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k).drop("place")
 
 
 def spec_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

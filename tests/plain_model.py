@@ -139,17 +139,8 @@ def parse_strict_typed(value):
     return out
 
 
-def clean_message(cat: Catalogue, key, value):
-    """(key, status, reason, record dict or None) for one message."""
-    members = parse_strict_typed(value)
-    if members is None:
-        return key, "rejected", "malformed_json", None
-    if any(n not in members for n in cat.required):
-        return key, "rejected", "missing_required", None
-    url_type, url_text = members.get("URL", (None, None))
-    out_key = hashlib.md5(url_text.encode("utf-8")).hexdigest() if url_text is not None else None
-    if any(t in ("array", "object") for t, _ in members.values()):
-        return out_key, "rejected", "non_scalar_value", None
+def expanded_texts(cat: Catalogue, members: dict) -> dict:
+    """The text of each field after the composites gave it their pieces."""
     texts = {n: members[n][1] for n in cat.names if n in members}
     for comp in cat.composites:
         t, text = members.get(comp["field"], (None, None))
@@ -166,6 +157,21 @@ def clean_message(cat: Catalogue, key, value):
                     chosen = piece
             if chosen is not None:
                 texts[field] = chosen
+    return texts
+
+
+def clean_message(cat: Catalogue, key, value):
+    """(key, status, reason, record dict or None) for one message."""
+    members = parse_strict_typed(value)
+    if members is None:
+        return key, "rejected", "malformed_json", None
+    if any(n not in members for n in cat.required):
+        return key, "rejected", "missing_required", None
+    url_type, url_text = members.get("URL", (None, None))
+    out_key = hashlib.md5(url_text.encode("utf-8")).hexdigest() if url_text is not None else None
+    if any(t in ("array", "object") for t, _ in members.values()):
+        return out_key, "rejected", "non_scalar_value", None
+    texts = expanded_texts(cat, members)
     for n in cat.rule_fields:
         if n in members and members[n][0] == "null" and texts.get(n) is None:
             return out_key, "rejected", "null_rule_field", None
