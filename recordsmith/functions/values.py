@@ -59,6 +59,28 @@ def url_base(url: Column) -> Column:
     return F.regexp_replace(no_query, r"/\z", "")
 
 
+def url_host(url: Column) -> Column:
+    """The host of a URL in lower case, with its port if given; empty or NULL when there is none."""
+    return ascii_lower(F.regexp_extract(url, r"(?s)\A.*?://([^/?#]*)", 1))
+
+
+# Query parameters that say where a visitor came from and never which product the page shows.
+TRACKING_PARAMETERS = "utm_[a-z0-9_]*|ref|gclid|fbclid|msclkid|mc_[a-z]+"
+
+
+def page_address(url: Column) -> Column:
+    """What tells one product page from another: lower-case host, path and the query without tracking parameters.
+
+    Scheme, fragment, a trailing '/' of the path and the order of parameters do
+    not count, and a second '?' parts parameters too. A text that is no URL stands for itself.
+    """
+    text = trim_control(url)
+    part = lambda i: F.regexp_extract(text, r"(?s)\A[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)(?:\?([^#]*))?", i)
+    kept = F.filter(F.split(part(3), "[&?]"), lambda p: (p != "") & ~p.rlike(rf"(?i)\A(?:{TRACKING_PARAMETERS})(?:=|\z)"))
+    return F.when(part(1) == "", text).otherwise(
+        F.concat(ascii_lower(part(1)), F.regexp_replace(part(2), r"/+\z", ""), F.lit("?"), F.array_join(F.array_sort(kept), "&")))
+
+
 def plain_number(text: Column) -> Column:
     """A double when the text is ASCII digits with at most one '.' between digits, else NULL."""
     return F.when(text.rlike(r"\A[0-9]+(?:\.[0-9]+)?\z"), text.cast("double"))

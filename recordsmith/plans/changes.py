@@ -10,6 +10,7 @@ from recordsmith.functions import values as VAL
 from recordsmith.operators import catalog as C
 from recordsmith.operators import normalize as N
 from recordsmith.operators import parse as P
+from recordsmith.operators.catalog import RulePack
 from recordsmith.operators.sequence import running_total, with_previous
 from recordsmith.plans import display as D
 from recordsmith.plans import reports as REP
@@ -19,8 +20,8 @@ from recordsmith.sources import tables as S
 FEWEST_ROWS, USUAL_DAYS = 20, 7
 
 
-def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of each listing's record with its period of validity.
+def record_versions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, RulePack]:
+    """``key, version, first, n_scrapes, _rec``: every version of each listing's record, from its first scrape time on.
 
     Scrapes are compared by a digest of the record without its scrape time. A
     key's rows are ordered in hourly buckets, so a frequent product is spread
@@ -29,7 +30,7 @@ def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.checkpoint_root(spark)
     accepted, spec = REP._accepted_records(spark, tables_dir)
     pack = spec.pack
-    compared = [N.record_leaf(pack, F.col("_rec"), f.name).alias(f.name) for f in pack.output_fields if f.name != "FoundTime"]
+    compared = [N.record_leaf(pack, F.col("_rec"), n).alias(n) for n in compared_fields(pack)]
     scrapes = (accepted.filter(F.col("t").isNotNull()).groupBy("key", "t").agg(F.max_by("_rec", "msg_id").alias("_rec"))
                .withColumn("digest", F.sha2(F.to_json(F.struct(*compared)), 256)).checkpoint())
     hour = F.floor(F.col("t") / 3600)
@@ -38,12 +39,45 @@ def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = running_total(changed, "key", ["t"], hour, "version").join(scrapes, ["key", "t"])
     versions = numbered.groupBy("key", "version").agg(
         F.min("t").alias("first"), F.count(F.lit(1)).alias("n_scrapes"), F.min_by("_rec", "t").alias("_rec")).checkpoint()
+    return versions, pack
+
+
+def compared_fields(pack: RulePack) -> list[str]:
+    """What makes two records differ: every leaf but the scrape time, in output order."""
+    return [f.name for f in pack.output_fields if f.name != "FoundTime"]
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each listing's record with its period of validity."""
+    versions, pack = record_versions(spark, tables_dir)
     following = versions.select("key", (F.col("version") - 1).alias("version"), F.col("first").alias("next"))
     return versions.join(following, ["key", "version"], "left").select(
         "key", F.col("version").cast("int").alias("version"), F.timestamp_seconds("first").alias("valid_from"),
         F.timestamp_seconds("next").alias("valid_to"), "n_scrapes", P.record_json(F.col("_rec"), pack).alias("record"))
 
 
+def audit_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored listing against the version of its record that was valid when it was stored.
+
+    ``status`` is ``unknown`` (the feed had nothing yet), ``match``, ``outdated``
+    (an earlier version was stored) or ``wrong``. A version is compared where it
+    meets the stored row, so that only the names of differing fields travel on.
+    """
+    versions, pack = record_versions(spark, tables_dir)
+    stored = S.read_stored_displays(spark, tables_dir).select("key", "stored_at", "record")
+    seen = versions.select(F.col("key").alias("of_key"), F.col("version").cast("int").alias("version"), "first", "_rec")
+    both = stored.join(seen, (F.col("key") == F.col("of_key")) & (F.timestamp_seconds("first") <= F.col("stored_at")), "left")
+    differs = [F.when(~N.record_leaf(pack, F.col("record"), n).eqNullSafe(N.record_leaf(pack, F.col("_rec"), n)), F.lit(n))
+               for n in compared_fields(pack)]
+    found = (both.select("key", "stored_at", "version", F.filter(F.array(*differs), lambda n: n.isNotNull()).alias("fields"))
+             .groupBy("key", "stored_at").agg(F.max(F.struct("version", "fields")).alias("valid"),
+                                              F.max(F.size("fields") == 0).alias("known")))
+    status = (F.when(F.col("valid.version").isNull(), "unknown").when(F.size("valid.fields") == 0, "match")
+              .when(F.col("known"), "outdated").otherwise("wrong"))
+    return found.select("key", "stored_at", "valid.version", status.alias("status"),
+                        F.when(status == "unknown", F.array().cast("array<string>")).otherwise(F.col("valid.fields")).alias("changed_fields"))
+
+
 def compare_catalogues(feed: DataFrame, old: PipelineSpec, new: PipelineSpec) -> DataFrame:
     """Messages whose outcome or record differs between two catalogues over the same fields.
 
@@ -83,7 +117,7 @@ def scraper_breakages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cleaned, spec = D.cleaned_feed(spark, tables_dir)
     cols, names = spec.pack.cols, spec.pack.rule_fields
-    site = VAL.ascii_lower(F.regexp_extract(cols.norm("URL"), r"(?s)\A.*?://([^/?#]*)", 1))
+    site = VAL.url_host(cols.norm("URL"))
     daily = (D.reaching_normalization(cleaned)
              .select(site.alias("site"), VAL.utc_date(F.col("ingest_ts")).alias("ingest_date"), *[cols.norm(n) for n in names])
              .filter(F.col("site") != "").groupBy("site", "ingest_date")

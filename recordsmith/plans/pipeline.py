@@ -69,7 +69,7 @@ class PipelineSpec:
 
 def run_pipeline(messages: DataFrame, spec: PipelineSpec, value_col: str = "value",
                  key_col: str = "key", keep: Sequence[str] = ("msg_id", "ingest_ts"),
-                 fields: Sequence[str] | None = None) -> DataFrame:
+                 fields: Sequence[str] | None = None, record: bool | None = None) -> DataFrame:
     """Clean every message; one output row per input row, never an error for bad data.
 
     Besides ``keep`` columns, the result has ``key``, ``status``, ``reason``,
@@ -80,8 +80,8 @@ def run_pipeline(messages: DataFrame, spec: PipelineSpec, value_col: str = "valu
     null_rule_field, too_few_specs (post-validation failed); NULL when accepted.
 
     With ``fields``, only the working columns of these fields are carried and
-    ``_rec`` is left out, so the rules of all other fields are not evaluated
-    beyond what the outcome needs.
+    ``_rec`` is left out unless ``record`` asks for it, so the rules of all other
+    fields are not evaluated beyond what the outcome needs.
     """
     pack = spec.pack
     df = messages.select(*keep, F.col(key_col).alias("_in_key"), F.col(value_col).alias("raw"))
@@ -107,7 +107,7 @@ def run_pipeline(messages: DataFrame, spec: PipelineSpec, value_col: str = "valu
         F.when(early, F.col("_in_key")).otherwise(RT.url_key(pack.cols.raw(spec.key_field))).alias("key"),
         RT.status_of(F.col("reason")).alias("status"),
         "reason", "raw", *working_columns(pack, fields),
-        *([F.when(has_record, F.col("_rec")).alias("_rec")] if fields is None else []),
+        *([F.when(has_record, F.col("_rec")).alias("_rec")] if (fields is None if record is None else record) else []),
     )
     return plan_barrier(result)
 

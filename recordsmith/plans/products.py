@@ -6,13 +6,22 @@ often counts once; only the few fields a job asks for travel with the key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordsmith import session
 from recordsmith.functions import values as VAL
 from recordsmith.functions.json import trim_control
+from recordsmith.operators import parse as P
 from recordsmith.operators import route as RT
+from recordsmith.operators.catalog import RulePack
+from recordsmith.operators.columns import NORMALIZED
+from recordsmith.operators.normalize import record_struct
+from recordsmith.operators.validate import has_key_specs
 from recordsmith.plans import display as D
+from recordsmith.plans.delivery import accepted_records, rejected_records
 from recordsmith.plans.pipeline import run_pipeline
 from recordsmith.plans.store import product_clusters
 from recordsmith.sources import tables as S
@@ -21,8 +30,8 @@ PRICE = r"\A([^0-9]*)([0-9](?:[0-9.,]*[0-9])?)([^0-9]*)\z"
 GROUPING_SIGN = r"[.,](?=[0-9]*[.,]|[0-9]{3,}\z)"
 
 
-def latest_listings(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """``key, brand, model`` and some fields of each key's most recent accepted record that names a product.
+def latest_values(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """``key, brand, model`` and some fields of each key's most recent accepted record.
 
     Without ``fields``, these are all fields that have rules, other than the
     brand. Also returns their names, in output order.
@@ -30,7 +39,7 @@ def latest_listings(spark: SparkSession, tables_dir: str, fields: list[str] | No
     spec = D.display_spec(spark, tables_dir)
     cols = spec.pack.cols
     if fields is None:
-        fields = [f.name for f in spec.pack.output_fields if f.name in spec.pack.rule_fields and f.name != "Brand"]
+        fields = spec_fields(spec.pack)
     cleaned = run_pipeline(S.read_listing_feed(spark, tables_dir), spec, keep=("msg_id",),
                            fields=("Brand", "ModelNumber", "FoundTime", *fields))
     scraped = VAL.scrape_seconds(cols.norm("FoundTime"))
@@ -39,6 +48,17 @@ def latest_listings(spark: SparkSession, tables_dir: str, fields: list[str] | No
     latest = (cleaned.filter((F.col("status") == RT.ACCEPTED) & F.col("key").isNotNull())
               .groupBy("key").agg(F.max_by(chosen, F.struct(scraped.isNotNull(), scraped, "msg_id")).alias("latest"))
               .select("key", "latest.*"))
+    return latest, fields
+
+
+def spec_fields(pack: RulePack) -> list[str]:
+    """The fields that describe a product beyond its brand, in output order."""
+    return [f.name for f in pack.output_fields if f.name in pack.rule_fields and f.name != "Brand"]
+
+
+def latest_listings(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """As :func:`latest_values`, for keys whose record names a product by brand and model."""
+    latest, fields = latest_values(spark, tables_dir, fields)
     return latest.filter(F.col("brand").isNotNull() & F.col("model").isNotNull()), fields
 
 
@@ -63,8 +83,11 @@ def cheapest_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("brand", "model", "currency", "n_offers", "best.*"))
 
 
-def merge_product_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One spec record for each product, by a vote of its keys on every field, and the fields they dispute."""
+def merged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``brand, model, n_keys, specs, disputed``: one record for each product by a vote of its keys on every field.
+
+    ``specs`` maps fields to values, in output order; ``disputed`` names the fields with several values.
+    """
     listings, names = latest_listings(spark, tables_dir)
     votes = (listings.select("brand", "model", F.inline(F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(n).alias("field"), F.col(n).alias("value")) for i, n in enumerate(names)])))
@@ -77,8 +100,107 @@ def merge_product_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("position", "field", "value", "n_values"))).alias("fields"))
     chosen = F.transform(F.filter("fields", lambda f: f["n_values"] > 0), lambda f: F.struct(f["field"], f["value"]))
     disputed = F.transform(F.filter("fields", lambda f: f["n_values"] > 1), lambda f: f["field"])
-    return merged.select("brand", "model", "n_keys", F.to_json(F.map_from_entries(chosen)).alias("specs"),
-                         disputed.alias("disputed"))
+    return merged.select("brand", "model", "n_keys", F.map_from_entries(chosen).alias("specs"), disputed.alias("disputed"))
+
+
+def merge_product_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One spec record for each product, as JSON, and the fields its listings dispute."""
+    return merged_products(spark, tables_dir).withColumn("specs", F.to_json("specs"))
+
+
+def match_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the keys of one product across shops: ``key, group_id`` (its smallest key) and ``group_size``.
+
+    Keys whose URLs show the same page belong together. A page's keys vote on its
+    brand, model and key specs, which outvotes single wrong or missing values;
+    pages with the same model are one product unless their brands differ or most
+    of the specs that both know. A page without a model stands alone.
+    """
+    session.checkpoint_root(spark)
+    specs = D.KEY_SPECS
+    latest, _ = latest_values(spark, tables_dir, ["URL", *specs])
+    keyed = latest.withColumn("page", F.coalesce(VAL.page_address(F.col("URL")), "key")).drop("URL").checkpoint()
+    vote = lambda names: [F.mode(n, deterministic=True).alias(n) for n in names]
+    pages = keyed.groupBy("page").agg(F.min("key").alias("first_key"), F.count(F.lit(1)).alias("n"),
+                                      *vote(["brand", "model", *specs]))
+    usual = (pages.filter(F.col("model").isNotNull()).groupBy("model").agg(*vote(["brand", *specs]))
+             .select(F.col("model").alias("of_model"), *[F.col(n).alias(f"usual_{n}") for n in ("brand", *specs)]))
+    count = lambda test: reduce(lambda a, b: a + b, [F.coalesce(test(F.col(n), F.col(f"usual_{n}")).cast("int"), F.lit(0)) for n in specs])
+    strange = 2 * count(lambda a, b: a != b) > count(lambda a, b: a.isNotNull() & b.isNotNull())
+    other_brand = F.when(F.col("brand") != F.col("usual_brand"), F.col("brand"))
+    product = F.when(F.col("model").isNull() | strange, F.concat(F.lit("page "), "page")) \
+        .otherwise(F.concat_ws("\n", F.concat(F.lit("model "), "model"), other_brand))
+    placed = pages.join(usual, F.col("model") == F.col("of_model"), "left").select("page", "first_key", "n", product.alias("product"))
+    groups = placed.groupBy("product").agg(F.min("first_key").alias("group_id"), F.sum("n").alias("group_size"))
+    named = placed.join(groups, "product").select("page", "group_id", "group_size")
+    return keyed.select("key", "page").join(named, "page").select("key", "group_id", "group_size")
+
+
+def rescue_thin_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give listings rejected for too few specs those that other listings of their product agree on.
+
+    Recovered listings are written as accepted records, the others stay dead
+    letters. Returns the outcome and the filled fields of each.
+    """
+    cleaned, spec = D.cleaned_feed(spark, tables_dir, keep=("msg_id",))
+    pack, cols = spec.pack, spec.pack.cols
+    names = [n for n in spec_fields(pack) if n not in pack.passthrough]
+    known = merged_products(spark, tables_dir).select(F.col("brand").alias("of_brand"), F.col("model").alias("of_model"), "specs")
+    thin = cleaned.filter(F.col("reason") == RT.TOO_FEW_SPECS).withColumn("model", VAL.model_key(cols.norm("ModelNumber")))
+    both = thin.join(known, (cols.norm("Brand") == F.col("of_brand")) & (F.col("model") == F.col("of_model")), "left")
+    new = [F.when(cols.norm(n).isNull() & F.col("specs")[n].isNotNull(), F.struct(F.lit(n).alias("field"), F.col("specs")[n].alias("value")))
+           for n in names]
+    given = both.withColumn("new", F.filter(F.array(*new), lambda f: f.isNotNull()))
+    full = given.withColumns({cols.name(NORMALIZED, n): F.coalesce(cols.norm(n), F.col("specs")[n]) for n in names})
+    reason = F.when(~has_key_specs(pack), F.lit(RT.TOO_FEW_SPECS))
+    folder = session.job_folder(spark, "rescued")
+    (full.select("msg_id", "key", RT.status_of(reason).alias("status"), reason.alias("reason"), "raw",
+                 P.record_json(record_struct(pack), pack).alias("record"), "new").write.parquet(f"{folder}/all"))
+    rescued = spark.read.parquet(f"{folder}/all")
+    accepted_records(rescued).write.parquet(f"{folder}/accepted")
+    rejected_records(rescued).write.parquet(f"{folder}/rejected")
+    return rescued.select("msg_id", "key", "status", F.col("new.field").alias("filled"), F.col("new.value").alias("filled_values"))
+
+
+def spec_implications(spark: SparkSession, tables_dir: str, least: int = 20, least_share: float = 0.01,
+                      certainty: float = 0.95) -> DataFrame:
+    """Spec values that follow from none, one or two others: ``given, field, value, n, n_hold, share``.
+
+    A rule holds for at least ``least`` products and ``least_share`` of all, so
+    all its items are as frequent; rarer values only count as exceptions. That
+    keeps the counted combinations few, however many products there are. Rules
+    that say no more than one with fewer given items are left out.
+    """
+    session.checkpoint_root(spark)
+    _, names = latest_values(spark, tables_dir)
+    order = F.array(*[F.lit(n) for n in names])
+    products = merged_products(spark, tables_dir).select(F.monotonically_increasing_id().alias("id"), "specs").checkpoint()
+    enough = max(least, least_share * products.count())
+    items = products.select("id", F.explode("specs").alias("field", "value"))
+    frequent = items.groupBy("field", "value").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= enough)
+    item = F.struct(F.array_position(order, F.col("field")).alias("at"), "field",
+                    F.when(F.col("times").isNotNull(), F.col("value")).alias("value"))
+    baskets = items.join(frequent, ["field", "value"], "left").groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    usable = F.filter("items", lambda i: i["value"].isNotNull())
+    text = lambda i: F.concat(i["field"], F.lit("="), i["value"])
+    single = F.transform("usable", lambda a: F.array(a))
+    pairs = F.flatten(F.transform("usable", lambda a: F.transform(
+        F.filter("usable", lambda b: b["at"] > a["at"]), lambda b: F.array(a, b))))
+    none = F.array(F.slice("usable", 1, 0))
+    cases = (baskets.withColumn("usable", usable).select("items", F.explode(F.concat(none, single, pairs)).alias("given"))
+             .select("given", F.explode(F.filter("items", lambda i: ~F.exists("given", lambda g: g["at"] == i["at"]))).alias("implied"))
+             .groupBy(F.transform("given", text).alias("given"), "implied.field", "implied.value").agg(F.count(F.lit(1)).alias("n_hold")))
+    whole = F.sum("n_hold").over(Window.partitionBy("given", "field"))
+    strong = (cases.withColumn("n", whole).withColumn("share", F.col("n_hold") / F.col("n"))
+              .filter(F.col("value").isNotNull() & (F.col("n_hold") >= enough) & (F.col("share") >= certainty))
+              .select("given", "field", "value", "n", "n_hold", "share").checkpoint())
+    # A longer rule is redundant if a strong one is left when some of its given items are dropped.
+    fewer = F.when(F.size("given") == 2, F.concat(F.array(F.slice("given", 1, 0)), F.transform("given", lambda g: F.array(g)))) \
+        .when(F.size("given") == 1, F.array(F.slice("given", 1, 0))).otherwise(F.slice(F.array("given"), 1, 0))
+    redundant = (strong.select("given", "field", "value", F.explode(fewer).alias("part"))
+                 .join(strong.select(F.col("given").alias("part"), "field", "value"), ["part", "field", "value"])
+                 .select("given", "field", "value"))
+    return strong.join(redundant, ["given", "field", "value"], "left_anti").select("given", "field", "value", "n", "n_hold", "share")
 
 
 def _pairs(n: Column) -> Column:
@@ -86,7 +208,17 @@ def _pairs(n: Column) -> Column:
 
 
 def cluster_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Precision and recall of the product clusters over pairs of keys whose product the scraper identified.
+    """Precision and recall of :func:`product_clusters`; see :func:`pair_accuracy`."""
+    return pair_accuracy(spark, tables_dir, product_clusters(spark, tables_dir))
+
+
+def match_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of :func:`match_products`; see :func:`pair_accuracy`."""
+    return pair_accuracy(spark, tables_dir, match_products(spark, tables_dir).withColumnRenamed("group_id", "cluster_id"))
+
+
+def pair_accuracy(spark: SparkSession, tables_dir: str, clusters: DataFrame) -> DataFrame:
+    """How well ``clusters`` (``key, cluster_id``) groups pairs of keys whose product the scraper identified.
 
     Pairs are counted from group sizes and never listed. Keys seen with several
     products are not judged.
@@ -96,7 +228,7 @@ def cluster_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
              .join(S.read_listing_products(spark, tables_dir), "msg_id")
              .groupBy("key").agg(F.min("product_id").alias("product_id"), F.max("product_id").alias("last"))
              .filter(F.col("product_id") == F.col("last")).drop("last"))
-    cells = (known.join(product_clusters(spark, tables_dir), "key")
+    cells = (known.join(clusters, "key")
              .groupBy("product_id", "cluster_id").agg(F.count(F.lit(1)).alias("n")))
     nothing = lambda kind: F.lit(None).cast(kind)
     groups = cells.select("n", F.inline(F.array(

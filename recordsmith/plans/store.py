@@ -9,27 +9,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordsmith import session
 from recordsmith.functions import values as VAL
 from recordsmith.operators import normalize as N
 from recordsmith.operators import parse as P
+from recordsmith.operators import route as RT
+from recordsmith.operators.catalog import RulePack
 from recordsmith.operators.components import connected_components
 from recordsmith.plans import display as D
 from recordsmith.plans import reports as REP
+from recordsmith.plans.pipeline import run_pipeline
 from recordsmith.sources import tables as S
 
+LOADED_SCHEMA = ("key string, url string, model_number string, found_time string, version int, stored_at timestamp, "
+                 "record string, change string")
 
-def _latest(spark: SparkSession, tables_dir: str):
-    acc, spec = REP._accepted_records(spark, tables_dir)
+
+def latest_accepted(accepted: DataFrame) -> DataFrame:
+    """The most recently scraped record of each key; equal times go to the greatest message id."""
     rank = F.struct(F.col("t").isNotNull().alias("known"), F.col("t"), F.col("msg_id"))
     chosen = F.struct("msg_id", "found_time", "t", "ingest_ts", F.col("_rec").alias("rec"))
-    latest = (acc.groupBy("key")
-              .agg(F.max_by(chosen, rank).alias("_c"), F.count(F.lit(1)).alias("n_records"))
-              .select("key", F.col("_c.msg_id").alias("msg_id"), F.col("_c.found_time").alias("found_time"),
-                      F.col("_c.t").alias("t"), F.col("_c.ingest_ts").alias("ingest_ts"), "n_records",
-                      F.col("_c.rec").alias("_rec")))
-    return latest, spec
+    return (accepted.groupBy("key")
+            .agg(F.max_by(chosen, rank).alias("_c"), F.count(F.lit(1)).alias("n_records"))
+            .select("key", F.col("_c.msg_id").alias("msg_id"), F.col("_c.found_time").alias("found_time"),
+                    F.col("_c.t").alias("t"), F.col("_c.ingest_ts").alias("ingest_ts"), "n_records",
+                    F.col("_c.rec").alias("_rec")))
+
+
+def _latest(spark: SparkSession, tables_dir: str):
+    acc, spec = REP._accepted_records(spark, tables_dir)
+    return latest_accepted(acc), spec
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,15 +54,22 @@ def _newer(t_new: F.Column, t_old: F.Column) -> F.Column:
     return t_new.isNotNull() & (t_old.isNull() | (t_new > t_old))
 
 
-def upsert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest accepted listing of each key into the store; the most recent scrape wins."""
-    latest, spec = _latest(spark, tables_dir)
-    pack = spec.pack
-    stored = _stored(spark, tables_dir)
-    both = stored.join(latest, stored["s_key"] == latest["key"], "full_outer")
-    in_store = F.col("s_key").isNotNull()
-    has_new = F.col("key").isNotNull()
-    take_new = has_new & (~in_store | _newer(F.col("t"), F.col("s_t")))
+STORE_COLUMNS = ["key", "url", "model_number", "found_time", "version", "stored_at", "record"]
+
+
+def merge_store(stored: DataFrame, latest: DataFrame, pack: RulePack) -> DataFrame:
+    """The store after a load, with ``change``: insert, update or keep for loaded keys, null for the others.
+
+    ``stored`` has ``STORE_COLUMNS`` with the record as JSON, ``latest`` comes
+    from :func:`latest_accepted`. The most recent scrape wins and ties keep the
+    stored row, so loading the same records again changes nothing.
+    """
+    old = stored.select(*[F.col(c).alias(f"s_{c}") for c in STORE_COLUMNS])
+    both = old.join(latest, old["s_key"] == latest["key"], "full_outer")
+    in_store, has_new = F.col("s_key").isNotNull(), F.col("key").isNotNull()
+    newer = _newer(F.col("t"), VAL.scrape_seconds(F.col("s_found_time")))
+    change = F.when(has_new & ~in_store, "insert").when(has_new & newer, "update").when(has_new, "keep")
+    take_new = F.coalesce(change.isin("insert", "update"), F.lit(False))
     rec = F.col("_rec")
     return both.select(
         F.coalesce(F.col("s_key"), F.col("key")).alias("key"),
@@ -61,8 +79,60 @@ def upsert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(take_new & in_store, F.col("s_version") + 1).when(take_new, F.lit(1))
         .otherwise(F.col("s_version")).cast("int").alias("version"),
         F.when(take_new, F.col("ingest_ts")).otherwise(F.col("s_stored_at")).alias("stored_at"),
-        F.when(take_new, P.record_json(rec, pack)).otherwise(P.record_json(F.col("s_record"), pack)).alias("record"),
-    )
+        F.when(take_new, P.record_json(rec, pack)).otherwise(F.col("s_record")).alias("record"), change.alias("change"))
+
+
+def stored_records(spark: SparkSession, tables_dir: str, pack: RulePack) -> DataFrame:
+    """The keyed store as it is, with records as JSON."""
+    stored = S.read_stored_displays(spark, tables_dir)
+    return stored.withColumn("record", P.record_json(F.col("record"), pack)).select(*STORE_COLUMNS)
+
+
+def upsert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the latest accepted listing of each key into the store; the most recent scrape wins."""
+    latest, spec = _latest(spark, tables_dir)
+    return merge_store(stored_records(spark, tables_dir, spec.pack), latest, spec.pack).select(*STORE_COLUMNS)
+
+
+def daily_store_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed into the store day by day and log what each load changed.
+
+    The feed is cleaned once and lies by ingest date: accepted records to load,
+    rejected messages with their reason. Each load writes the store anew into a
+    folder of its own, from the one before, so a load that failed or is repeated
+    overwrites nothing else.
+    """
+    spec = D.display_spec(spark, tables_dir)
+    pack, cols = spec.pack, spec.pack.cols
+    folder = session.job_folder(spark, "daily-store-loads")
+    cleaned = run_pipeline(S.read_listing_feed(spark, tables_dir), spec, fields=("FoundTime",), record=True)
+    dated = cleaned.select(VAL.utc_date(F.col("ingest_ts")).alias("ingest_date"), "msg_id", "ingest_ts", "key", "status", "reason",
+                           F.when(F.col("status") == RT.REJECTED, F.col("raw")).alias("raw"),
+                           cols.norm("FoundTime").alias("found_time"), F.when(F.col("status") == RT.ACCEPTED, F.col("_rec")).alias("_rec"))
+    # Rebalancing gathers each date into files of a good size and splits large dates over tasks.
+    dated.hint("rebalance", "ingest_date").write.partitionBy("ingest_date", "status").parquet(f"{folder}/feed")
+    feed = spark.read.schema(T.StructType([*dated.schema])).parquet(f"{folder}/feed")
+    messages = (feed.groupBy("ingest_date", "msg_id").agg(F.count(F.lit(1)).alias("n"), F.max("status").alias("status"))
+                .groupBy("ingest_date").agg(
+                    F.count(F.lit(1)).alias("n_messages"), (F.sum("n") - F.count(F.lit(1))).alias("n_redelivered"),
+                    F.count_if(F.col("status") == RT.ACCEPTED).alias("n_accepted"),
+                    F.count_if(F.col("status") == RT.REJECTED).alias("n_rejected")).checkpoint())
+    store = stored_records(spark, tables_dir, pack)
+    for (date,) in messages.select("ingest_date").orderBy("ingest_date").collect():
+        accepted = (feed.filter((F.col("ingest_date") == date) & (F.col("status") == RT.ACCEPTED) & F.col("key").isNotNull())
+                    .withColumn("t", VAL.scrape_seconds(F.col("found_time"))))
+        path = f"{folder}/store/load_date={date}"
+        merge_store(store, latest_accepted(accepted), pack).write.mode("overwrite").parquet(path)
+        store = spark.read.schema(LOADED_SCHEMA).parquet(path)
+    count = lambda change: F.count_if(F.col("change") == change)
+    # An empty load of no date makes the folder readable when the feed has no rows.
+    spark.createDataFrame([], LOADED_SCHEMA).write.parquet(f"{folder}/store/load_date=__HIVE_DEFAULT_PARTITION__")
+    loads = (spark.read.schema(f"{LOADED_SCHEMA}, load_date date").parquet(f"{folder}/store").groupBy("load_date")
+             .agg(count("insert").alias("n_inserted"), count("update").alias("n_updated"), count("keep").alias("n_kept"),
+                  F.count(F.lit(1)).alias("n_store")))
+    return (messages.join(loads, F.col("ingest_date") == F.col("load_date"), "left")
+            .select("ingest_date", "n_messages", "n_redelivered", "n_accepted", "n_rejected",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_inserted", "n_updated", "n_kept", "n_store")]))
 
 
 def store_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
