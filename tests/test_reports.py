@@ -2,12 +2,13 @@
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 
-from plain_model import Catalogue, clean_message
+from plain_model import Catalogue, clean_message, expanded_texts, java_pattern, parse_strict_typed
 from recordsmith.plans import reports, store
 
 
@@ -141,3 +142,47 @@ def test_ingest_lag_daily(spark, small_tables):
     got = {r["ingest_date"]: {k: r[k] for k in ("n", "n_unknown", "n_late", "n_future", "max_lag_s")}
            for r in reports.ingest_lag_daily(spark, small_tables).collect()}
     assert got == dict(days)
+
+
+def test_scrape_cadence(spark, small_tables, accepted):
+    times = defaultdict(set)
+    for r in accepted:
+        if r["t"] is not None:
+            times[r["key"]].add(r["t"])
+    expected = {}
+    for key, seen in times.items():
+        ordered = sorted(seen)
+        if len(ordered) > 1:
+            expected[key] = (len(ordered), ordered[0], ordered[-1], median(b - a for a, b in zip(ordered, ordered[1:])))
+    rows = reports.scrape_cadence(spark, small_tables).selectExpr(
+        "key", "n_scrapes", "unix_seconds(first_scrape)", "unix_seconds(last_scrape)", "median_gap_s").collect()
+    assert expected and {r[0]: tuple(r[1:]) for r in rows} == expected
+
+
+def test_rule_hit_counts(spark, small_tables):
+    catalogue = Catalogue(small_tables)
+    rules = sorted(pq.read_table(f"{small_tables}/display_rules.parquet").to_pylist(), key=lambda r: r["seq"])
+    patterns = {r["rule_id"]: java_pattern(r["pattern"]) for r in rules}
+    of = defaultdict(list)
+    for r in rules:
+        of[r["field"], r["kind"]].append(r)
+    hits = Counter({r["rule_id"]: 0 for r in rules})
+    for message in pq.read_table(f"{small_tables}/listing_feed.parquet").to_pylist():
+        _, _, reason, _ = clean_message(catalogue, message["key"], message["value"])
+        if reason not in (None, "too_few_specs"):
+            continue
+        members = parse_strict_typed(message["value"])
+        for composite in catalogue.composites:
+            kind, text = members.get(composite["field"], (None, None))
+            for piece in re.split(composite["split"], text) if kind == "string" else []:
+                hits.update(r["rule_id"] for r in rules if piece and r["kind"] == "expand" and r["source"] == composite["field"]
+                            and patterns[r["rule_id"]].search(piece))
+        for field, text in expanded_texts(catalogue, members).items():
+            if field not in catalogue.rule_fields or text is None:
+                continue
+            if catalogue.extract_value(field, text):
+                hits[[r["rule_id"] for r in of[field, "extract"] if patterns[r["rule_id"]].fullmatch(text)][-1]] += 1
+            elif label := catalogue.label_value(field, text):
+                hits[next(r["rule_id"] for r in of[field, "label"] if r["label"] == label and patterns[r["rule_id"]].search(text))] += 1
+    got = {r["rule_id"]: r["hits"] for r in reports.rule_hit_counts(spark, small_tables).collect()}
+    assert sum(hits.values()) > 0 and got == hits
