@@ -4,7 +4,8 @@ Each kind of secret has a probabilistic automaton inferred from labelled
 examples: their prefix tree is built over character classes, and states whose
 continuations do not differ significantly are merged. Every other long token is
 then scored by its likelihood under each format; one as likely as the learned
-examples is reported as that kind.
+examples is reported as that kind. Long words can be as likely as random letters,
+so tokens that are no secrets have a format too, and a secret must fit its own much better.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from heapq import nsmallest
 from math import log, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,11 @@ HEX = re.compile("(?<![0-9a-f])[0-9a-f]{16,}")
 TOKEN = re.compile("[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{10,}[A-Za-z0-9+/_=-]")
 PART = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+(?=\.)|(?<=\.)[A-Za-z0-9+/_=-]{12,}")
 POSSIBLE = "[A-Za-z0-9+/_.=-]{12}"
+ORDINARY = "ordinary"
 EXAMPLES = 400
+ORDINARY_SHARE = 8  # ordinary tokens are more varied, so as many times more of them are learned from
+CLEARLY = 10.0  # bits: how much likelier a secret is under its format than as an ordinary token
+CLASSES = 12  # symbols of a token, and its end
 SIGNIFICANCE = 0.01
 UNSEEN = 1e-3
 
@@ -71,9 +78,9 @@ class Format:
             if c not in moves:
                 return (total + log2(UNSEEN) * (len(word) + 1)) / (len(word) + 1)
             state, n = moves[c]
-            total += log2(n / visits)
+            total += log2((n + 1) / (visits + CLASSES))
         visits = self.ends.get(state, 0) + sum(n for _, n in self.moves.get(state, {}).values())
-        total += log2(max(self.ends.get(state, 0) / visits, UNSEEN)) if visits else log2(UNSEEN)
+        total += log2((self.ends.get(state, 0) + 1) / (visits + CLASSES))
         return total / (len(word) + 1)
 
 
@@ -142,21 +149,34 @@ def infer_format(examples: list[str]) -> Format:
 
 
 def fit_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Format]:
-    """A format for each kind that has examples: at most ``examples`` different ones, chosen by hash.
+    """A format for each kind that has examples, and one for ordinary tokens.
 
-    A fifth of them is held back to set how likely a token must be.
+    Each is learned from at most ``examples`` different tokens, the ordinary one from eight
+    times as many, chosen by hash. A fifth of them is held back to set how likely a token must be.
     """
+    def place(token: str) -> int:
+        """As ``xxhash64`` orders tokens, so that the chosen ones do not depend on batches."""
+        return (xxhash.xxh64_intdigest(token, 42) + (1 << 63)) % (1 << 64)
+
     @F.arrow_udf("array<struct<kind: string, token: string>>")
     def labelled(texts: pa.Array) -> pa.Array:
-        rows = found_array(texts, POSSIBLE, lambda part: [(pattern_spans(t), []) for t in part])
-        return pa.array([[{"kind": s["kind"], "token": secret_part(t, Span(**s))} for s in found["base"]]
-                         for t, found in zip(texts.to_pylist(), rows.to_pylist(), strict=True)],
-                        pa.list_(pa.struct([("kind", pa.string()), ("token", pa.string())])))
+        ordinary: set[str] = set()
+        rows: list[list[dict[str, str]]] = []
+        for text in texts.to_pylist():
+            base = pattern_spans(text or "")
+            rows.append([{"kind": s.kind, "token": secret_part(text, s)} for s in base])
+            ordinary.update(text[s.start:s.end] for s in apart((Span(ORDINARY, *m.span()) for m in TOKEN.finditer(text or "")), base))
+        if rows:
+            rows[0] += [{"kind": ORDINARY, "token": t} for t in nsmallest(examples * ORDINARY_SHARE, ordinary, key=place)]
+        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("token", pa.string())])))
     found = docs.select(F.inline(labelled("text"))).distinct()
-    rows = top_k_per_group(found, ["kind"], [F.xxhash64("token"), F.col("token")], examples).collect()
+    rows = (top_k_per_group(found, ["kind"], [F.xxhash64("token"), F.col("token")], examples * ORDINARY_SHARE)
+            .filter((F.col("kind") == ORDINARY) | (F.col("rank") <= examples)).collect())
     formats = {}
     for kind in sorted({r["kind"] for r in rows}):
         tokens = [r["token"] for r in sorted((r for r in rows if r["kind"] == kind), key=lambda r: r["rank"])]
+        if kind == ORDINARY:
+            tokens = [form for t in tokens for form in (t, t.upper())]  # any word can stand in a heading
         held = tokens[:len(tokens) // 5] or tokens
         formats[kind] = infer_format(tokens[len(tokens) // 5:])
         formats[kind].least = float(np.quantile([formats[kind].likelihood(t) for t in held], 0.05))
@@ -166,15 +186,20 @@ def fit_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Format]:
 def learned_spans(text: str, formats: dict[str, Format], taken: list[Span]) -> list[Span]:
     """Tokens apart from the taken spans that fit a learned format, as the kind they fit best.
 
-    A token with dots is tried whole, then by its parts.
+    A token with dots is tried whole, then by its parts. One that could well be
+    an ordinary token is none.
     """
     found: list[Span] = []
+    ordinary = formats.get(ORDINARY)
+    secrets = {kind: f for kind, f in formats.items() if kind != ORDINARY}
     for tokens in (TOKEN, PART):
         fitting = []
         for m in tokens.finditer(text):
-            fits = [(f.likelihood(m[0]) - f.least, kind) for kind, f in formats.items()]
-            if fits and max(fits)[0] >= 0:
-                fitting.append(Span(max(fits)[1], *m.span()))
+            fits = [(score - f.least, kind, score) for kind, f in secrets.items() if (score := f.likelihood(m[0])) >= f.least]
+            if fits:
+                _, kind, score = max(fits)
+                if not ordinary or (score - ordinary.likelihood(m[0])) * (len(m[0]) + 1) >= CLEARLY:
+                    fitting.append(Span(kind, *m.span()))
         found += apart(fitting, taken + found)
     return sorted(found, key=lambda s: s.start)
 

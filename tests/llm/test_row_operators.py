@@ -71,6 +71,19 @@ def test_formats_find_unlabelled_tokens(spark, docs_of):
     assert all(len(got[i]["base"]) == 1 for i in range(200)) and not got[501]["base"] and not got[502]["added"]
 
 
+def test_formats_tell_secrets_from_long_words(spark, small_tables):
+    # All secrets are made up for the test: most are assigned and teach the format, the others stand alone.
+    rng = random.Random(8)
+    secret = lambda: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(32))
+    texts = queries.read_table(spark, small_tables, "documents").select("doc_id", "text")
+    made_up = [(-i, f"secret = {secret()} end") for i in range(1, 301)] + [(-i, f"see {secret()} here") for i in range(1001, 1101)]
+    docs = texts.unionByName(spark.createDataFrame(made_up, "doc_id long, text string"))
+    found = docs.select("doc_id", F.size(secret_scan.find_secrets(F.col("text"), secret_scan.fit_formats(docs))["added"]).alias("n"))
+    added = {r["doc_id"] for r in found.filter("n > 0").collect()}
+    assert len([i for i in added if i < -1000]) >= 90
+    assert len([i for i in added if i >= 0]) <= texts.count() / 100
+
+
 def test_formats_find_tokens_like_all_assigned_secrets():
     # All secrets are made up for the test.
     rng = random.Random(5)
