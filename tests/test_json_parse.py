@@ -1,6 +1,9 @@
 """Strict JSON parsing: what counts as one object, repeated keys, types and exact number text."""
 
+from pyspark.sql import functions as F
+
 from recordsmith import session
+from recordsmith.functions import json as J
 from recordsmith.operators.parse import parse_records
 
 # Made-up messages for the test, including deliberately broken JSON.
@@ -56,3 +59,16 @@ def test_types_and_text_as_written(spark):
     assert got[(10, "v")] == ("object", None)
     assert got[(10, "x")] == ("string", "é/y")
     assert got[(10, "y")] == ("string", "")
+
+
+def test_names_that_differ_in_case_only_are_told_apart(spark):
+    row = spark.createDataFrame([('{"Vga": 1, "VGA": null, "a`b": "x", "d": {"VGA": 2}}',)], "t string") \
+        .select(J.parse_object("t").alias("root")).select(J.members(F.col("root"), ["VGA", "a`b", "none", "d"]).alias("m")) \
+        .select(*[J.json_type(F.col("m").getField(n)).alias(n) for n in ("VGA", "a`b", "none", "d")]).first()
+    assert tuple(row) == ("null", "string", None, "object")
+
+
+def test_a_message_is_parsed_once(spark):
+    parsed = spark.createDataFrame(MESSAGES, "msg_id long, value string").select(J.parse_object("value").alias("root"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # the second one is for texts with a ']' only
