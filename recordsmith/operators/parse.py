@@ -7,6 +7,7 @@ from the variant (``with_members``), so a message is parsed once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from recordsmith.operators.columns import MEMBER, RAW, TYPE
 
 ROOT = "_root"
 NUMBERS = "_numbers"
+MEMBERS = "_members"
 
 
 def with_root(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -38,13 +40,15 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     cols = pack.cols
     names = pack.consumed if names is None else names
     root = F.col(ROOT)
-    staged = df.withColumns({cols.name(MEMBER, n): J.member(root, n) for n in names})
-    # a member can only be an array or object if the text holds '[' or a second '{'
     value = F.col(value_col)
-    n_braces = F.length(value) - F.length(F.replace(value, F.lit("{"), F.lit("")))
-    maybe_nested = (F.instr(value, "[") > 0) | (n_braces > 1)
-    staged = staged.withColumn("_nested", F.when(maybe_nested, J.any_member_nested(J.object_map(root)))
-                               .otherwise(F.lit(False)))
+    # names that differ only in case cannot be told apart in a struct
+    spelled = Counter(n.lower() for n in names)
+    together = [n for n in names if spelled[n.lower()] == 1]
+    found = {MEMBERS: J.members(root, together)} if together else {}
+    staged = df.withColumns(found | {"_nested": F.when(
+        J.may_hold_nested(value), J.any_member_nested(J.object_map(root))).otherwise(F.lit(False))})
+    staged = staged.withColumns({cols.name(MEMBER, n): F.col(MEMBERS).getField(n) if n in together else J.member(root, n)
+                                 for n in names}).drop(MEMBERS)
     typed = staged.withColumns({cols.name(TYPE, n): J.json_type(cols.col(MEMBER, n)) for n in names})
     any_number = F.lit("number").isin([cols.type(n) for n in names]) if names else F.lit(False)
     numbered = typed.withColumn(NUMBERS, F.when(any_number, J.number_tokens(value)))

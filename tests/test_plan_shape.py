@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from recordsmith.operators import parse
 from recordsmith.plans import display, reports
 
 
@@ -33,3 +34,13 @@ def test_only_wanted_fields_are_matched(spark, small_tables):
     whole = matches(display.normalize_fields(spark, small_tables))
     assert 0 < matches(display.normalize_brand(spark, small_tables)) < 0.6 * whole
     assert matches(reports.distinct_keys_daily_approx(spark, small_tables)) < 0.6 * whole
+
+
+def test_members_are_found_in_one_pass(spark, small_tables):
+    pack = display.display_spec(spark, small_tables).pack
+    feed = spark.createDataFrame([('{"URL": "u", "Brand": 5, "Price": null}',)], "value string")
+    found = parse.with_members(parse.with_root(feed), pack)
+    assert "$['" not in found._jdf.queryExecution().optimizedPlan().toString()  # no lookup for a single field
+    cols = pack.cols
+    row = found.select(*[c for n in ("URL", "Brand", "Price", "HDMI") for c in (cols.type(n), cols.raw(n))]).first()
+    assert tuple(row) == ("string", "u", "number", "5", "null", None, None, None)
