@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out from learning."""
     docs, held = read_table(spark, tables_dir, "documents"), remainder(F.col("doc_id"), 3) == 1
     labels = read_table(spark, tables_dir, "labels").filter(~held).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity_model(docs, labels)
+    model = toxicity.fit_toxicity_model(docs.filter(~held), labels)
     scored = docs.select("doc_id", held.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

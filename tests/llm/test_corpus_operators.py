@@ -133,3 +133,20 @@ def test_toxicity_of_held_out_texts(spark, docs_of):
     assert all(0 <= s <= 1 for s in got.values()) and got[900] == got[901] < toxicity.THRESHOLD
     assert sum((got[i] >= toxicity.THRESHOLD) == (i % 3 == 0) for i in range(400, 600)) >= 190
     toxicity.fit_toxicity_model(docs, labels.limit(0))
+
+
+def test_toxicity_learns_from_all_documents_however_long(spark, docs_of):
+    # Texts made up for the test: ten rare words in three documents each, beside one very long word.
+    docs = docs_of([(i, f"{i // 3}vile" if i < 30 else "mild", "s") for i in range(60)]) \
+        .withColumn("text", F.concat("text", F.lit(" "), F.repeat(F.lit("x"), 400_000)))
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(60)], "doc_id long, label int")
+    assert (toxicity.fit_toxicity_model(docs, labels).words > 0).sum() == 12
+
+
+def test_toxicity_learned_in_many_parts(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_DOCUMENTS", 100)
+    docs = docs_of([(i, " ".join(f"w{i * k % 89}" for k in range(1, 20)) + " vile" * (i % 3 == 0), "s") for i in range(900)])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, label int")
+    model = toxicity.fit_toxicity_model(docs, labels)
+    got = docs.filter("doc_id >= 600").select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()
+    assert sum((r["score"] >= toxicity.THRESHOLD) == (r["doc_id"] % 3 == 0) for r in got) >= 290
