@@ -196,9 +196,7 @@ def added_up(parts: DataFrame) -> np.ndarray:
             found = new if found is None else found + new
         if found is not None:
             yield pa.record_batch([pa.array([found.tobytes()], pa.binary())], ["part"])
-    for tasks in (16, 1):
-        parts = parts.mapInArrow(total, "part binary").repartition(tasks)
-    rows = parts.mapInArrow(total, "part binary").collect()
+    rows = parts.mapInArrow(total, "part binary").repartition(1).mapInArrow(total, "part binary").collect()
     return np.frombuffer(rows[0]["part"] if rows else b"", np.int64)
 
 
