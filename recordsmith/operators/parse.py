@@ -1,8 +1,8 @@
 """Parsing raw messages into typed members, and serializing cleaned records back to JSON.
 
 ``parse_records`` is the long, one-row-per-member view used for profiling
-(types, unknown keys); the cleaning itself reads the members it needs straight
-from the variant (``with_members``), so a message is parsed once.
+(types, unknown keys). The cleaning itself (``with_members``) reads the texts of
+the fields it needs in one pass, and asks for types only where not all are strings.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.functions import json as J
 from recordsmith.operators.catalog import RulePack
-from recordsmith.operators.columns import MEMBER, RAW, TYPE
+from recordsmith.operators.columns import KINDS, RAW, TYPE
 
 ROOT = "_root"
 NUMBERS = "_numbers"
@@ -35,7 +35,8 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     decoded string, or a number or boolean as written; NULL for absent, JSON
     null, arrays and objects (see :class:`~recordsmith.operators.columns.FieldColumns`).
     Also adds ``_nested``: whether any member of the object, known or not, is
-    an array or object.
+    an array or object, and ``_kinds``: the types of all members by name, NULL
+    when every field of ``names`` is a string or absent and nothing is nested.
     """
     cols = pack.cols
     names = pack.consumed if names is None else names
@@ -44,17 +45,22 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     # names that differ only in case cannot be told apart in a struct
     spelled = Counter(n.lower() for n in names)
     together = [n for n in names if spelled[n.lower()] == 1]
-    found = {MEMBERS: J.members(root, together)} if together else {}
-    staged = df.withColumns(found | {"_nested": F.when(
-        J.may_hold_nested(value), J.any_member_nested(J.object_map(root))).otherwise(F.lit(False))})
-    staged = staged.withColumns({cols.name(MEMBER, n): F.col(MEMBERS).getField(n) if n in together else J.member(root, n)
-                                 for n in names}).drop(MEMBERS)
-    typed = staged.withColumns({cols.name(TYPE, n): J.json_type(cols.col(MEMBER, n)) for n in names})
-    any_number = F.lit("number").isin([cols.type(n) for n in names]) if names else F.lit(False)
-    numbered = typed.withColumn(NUMBERS, F.when(any_number, J.number_tokens(value)))
-    texts = numbered.withColumns({
-        cols.name(RAW, n): J.scalar_text(cols.col(MEMBER, n), cols.type(n), F.col(NUMBERS), n) for n in names})
-    return texts.drop(NUMBERS, *[cols.name(MEMBER, n) for n in names])
+    found = {MEMBERS: F.when(root.isNotNull(), J.member_texts(value, together))} if together else {}
+    # Most messages hold strings only; the types of members are looked up in the others.
+    staged = df.withColumns(found | {KINDS: F.when(
+        ~J.all_strings(value, names), F.transform_values(J.object_map(root), lambda _, v: J.json_type(v)))})
+    kinds = F.col(KINDS)
+    kind = {n: F.try_element_at(kinds, F.lit(n)) for n in names}
+    any_number = F.when(kinds.isNotNull(), F.lit("number").isin([kind[n] for n in names]) if names else F.lit(False))
+    nested = F.exists(F.map_values(kinds), lambda k: k.isin("array", "object"))
+    staged = staged.withColumns({NUMBERS: F.when(any_number, J.number_tokens(value)),
+                                 "_nested": F.coalesce(nested, F.lit(False))})
+    text = {n: F.col(MEMBERS).getField(n) if n in together else F.try_variant_get(J.member(root, n), "$", "string")
+            for n in names}
+    typed = {cols.name(TYPE, n): F.when(kinds.isNotNull(), kind[n]).when(text[n].isNotNull(), "string") for n in names}
+    texts = {cols.name(RAW, n): F.when(kinds.isNull() | kind[n].isin("string", "boolean"), text[n])
+             .when(kind[n] == "number", F.coalesce(J.number_token(F.col(NUMBERS), n), text[n])) for n in names}
+    return staged.withColumns(typed | texts).drop(NUMBERS, MEMBERS)
 
 
 def parse_records(feed: DataFrame, value_col: str = "value", keep: Sequence[str] = ("msg_id",)) -> DataFrame:
