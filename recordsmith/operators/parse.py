@@ -20,6 +20,8 @@ from recordsmith.operators.columns import KINDS, RAW, TYPE
 ROOT = "_root"
 NUMBERS = "_numbers"
 MEMBERS = "_members"
+PLAIN = "_plain"
+OBJECT = "_object"
 
 
 def with_root(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -29,12 +31,13 @@ def with_root(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = None,
                  value_col: str = "value") -> DataFrame:
-    """Add typed members of ``_root`` for ``names`` (default: every field the pack reads).
+    """Add typed members of the JSON object in ``value_col`` for ``names`` (default: every field the pack reads).
 
     Per field: the JSON type (NULL when absent) and the scalar text, i.e. the
     decoded string, or a number or boolean as written; NULL for absent, JSON
     null, arrays and objects (see :class:`~recordsmith.operators.columns.FieldColumns`).
-    Also adds ``_nested``: whether any member of the object, known or not, is
+    Also adds ``_object``: whether the value is one strict JSON object,
+    ``_nested``: whether any member of the object, known or not, is
     an array or object, and ``_kinds``: the types of all members by name, NULL
     when every field of ``names`` is a string or absent and nothing is nested.
     """
@@ -43,12 +46,16 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     root = F.col(ROOT)
     value = F.col(value_col)
     # names that differ only in case cannot be told apart in a struct
-    spelled = Counter(n.lower() for n in names)
+    spelled = Counter([J.MALFORMED, *(n.lower() for n in names)])
     together = [n for n in names if spelled[n.lower()] == 1]
-    found = {MEMBERS: F.when(root.isNotNull(), J.member_texts(value, together))} if together else {}
-    # Most messages hold strings only; the types of members are looked up in the others.
-    staged = df.withColumns(found | {KINDS: F.when(
-        ~J.all_strings(value, names), F.transform_values(J.object_map(root), lambda _, v: J.json_type(v)))})
+    read = df.withColumns({MEMBERS: J.member_texts(value, together),
+                           PLAIN: J.all_strings(value, names) if len(together) == len(names) else F.lit(False)})
+    # Most messages hold strings only and need no more; the others are parsed into a variant, which has the types.
+    plain = F.coalesce(F.col(PLAIN) & F.col(MEMBERS).getField(J.MALFORMED).isNull(), F.lit(False))
+    parsed = read.withColumn(PLAIN, plain).withColumn(ROOT, F.when(~F.col(PLAIN), J.parse_object(value)))
+    is_object = F.col(PLAIN) | root.isNotNull()
+    staged = parsed.withColumns({OBJECT: is_object, MEMBERS: F.when(is_object, F.col(MEMBERS)), KINDS: F.when(
+        root.isNotNull(), F.transform_values(J.object_map(root), lambda _, v: J.json_type(v)))})
     kinds = F.col(KINDS)
     kind = {n: F.try_element_at(kinds, F.lit(n)) for n in names}
     any_number = F.when(kinds.isNotNull(), F.lit("number").isin([kind[n] for n in names]) if names else F.lit(False))
@@ -60,7 +67,7 @@ def with_members(df: DataFrame, pack: RulePack, names: Sequence[str] | None = No
     typed = {cols.name(TYPE, n): F.when(kinds.isNotNull(), kind[n]).when(text[n].isNotNull(), "string") for n in names}
     texts = {cols.name(RAW, n): F.when(kinds.isNull() | kind[n].isin("string", "boolean"), text[n])
              .when(kind[n] == "number", F.coalesce(J.number_token(F.col(NUMBERS), n), text[n])) for n in names}
-    return staged.withColumns(typed | texts).drop(NUMBERS, MEMBERS)
+    return staged.withColumns(typed | texts).drop(NUMBERS, MEMBERS, PLAIN, ROOT)
 
 
 def parse_records(feed: DataFrame, value_col: str = "value", keep: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -71,7 +78,7 @@ def parse_records(feed: DataFrame, value_col: str = "value", keep: Sequence[str]
     decoded string, or the number or boolean token as written; NULL for null,
     arrays and objects.
     """
-    parsed = feed.select(*keep, F.col(value_col).alias("_value"), J.parse_object(F.col(value_col)).alias(ROOT))
+    parsed = with_root(feed.select(*keep, F.col(value_col).alias("_value")), "_value")
     numbered = parsed.select(*keep, ROOT, F.when(F.col(ROOT).isNotNull() & J.may_have_numbers("_value"),
                                                            J.number_tokens("_value")).alias(NUMBERS))
     members = numbered.select(*keep, NUMBERS, F.explode(J.object_map(F.col(ROOT))).alias("field", "_v"))

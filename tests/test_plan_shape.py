@@ -36,6 +36,11 @@ def test_only_wanted_fields_are_matched(spark, small_tables):
     assert matches(reports.distinct_keys_daily_approx(spark, small_tables)) < 0.6 * whole
 
 
+def test_rules_of_unread_fields_are_dropped(spark, small_tables):
+    whole = _count(display.normalize_fields(spark, small_tables), "RLIKE")
+    assert 0 < _count(reports.key_spec_conflicts(spark, small_tables), "RLIKE") < 0.6 * whole
+
+
 def test_members_are_found_in_one_pass(spark, small_tables):
     pack = display.display_spec(spark, small_tables).pack
     feed = spark.createDataFrame([('{"URL": "u", "Brand": 5, "Price": null}',)], "value string")
