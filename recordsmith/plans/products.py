@@ -6,6 +6,7 @@ often counts once; only the few fields a job asks for travel with the key.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from recordsmith.operators import parse as P
 from recordsmith.operators import route as RT
 from recordsmith.operators.catalog import RulePack
 from recordsmith.operators.columns import NORMALIZED
+from recordsmith.operators.combinations import combination_counts
 from recordsmith.operators.normalize import record_struct
 from recordsmith.operators.validate import has_key_specs
 from recordsmith.plans import display as D
@@ -89,17 +91,12 @@ def merged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``specs`` maps fields to values, in output order; ``disputed`` names the fields with several values.
     """
     listings, names = latest_listings(spark, tables_dir)
-    votes = (listings.select("brand", "model", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(n).alias("field"), F.col(n).alias("value")) for i, n in enumerate(names)])))
-        .groupBy("brand", "model", "position", "field", "value").agg(F.count(F.lit(1)).alias("n")))
-    order = F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("votes"), "value"))
-    fields = votes.groupBy("brand", "model", "position", "field").agg(
-        F.sum("n").alias("n_keys"), F.min(order)["value"].alias("value"), F.count("value").alias("n_values"))
-    merged = fields.groupBy("brand", "model").agg(
-        F.max("n_keys").alias("n_keys"),
-        F.sort_array(F.collect_list(F.struct("position", "field", "value", "n_values"))).alias("fields"))
-    chosen = F.transform(F.filter("fields", lambda f: f["n_values"] > 0), lambda f: F.struct(f["field"], f["value"]))
-    disputed = F.transform(F.filter("fields", lambda f: f["n_values"] > 1), lambda f: f["field"])
+    votes = [vote for i, n in enumerate(names) for vote in (
+        F.mode(n, deterministic=True).alias(f"_value{i}"), (F.min(n) != F.max(n)).alias(f"_disputed{i}"))]
+    merged = listings.groupBy("brand", "model").agg(F.count(F.lit(1)).alias("n_keys"), *votes)
+    chosen = F.filter(F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"_value{i}").alias("value")) for i, n in enumerate(names)]),
+                      lambda f: f["value"].isNotNull())
+    disputed = F.filter(F.array(*[F.when(F.col(f"_disputed{i}"), F.lit(n)) for i, n in enumerate(names)]), lambda n: n.isNotNull())
     return merged.select("brand", "model", "n_keys", F.map_from_entries(chosen).alias("specs"), disputed.alias("disputed"))
 
 
@@ -172,28 +169,27 @@ def spec_implications(spark: SparkSession, tables_dir: str, least: int = 20, lea
     that say no more than one with fewer given items are left out.
     """
     session.checkpoint_root(spark)
-    _, names = latest_values(spark, tables_dir)
-    order = F.array(*[F.lit(n) for n in names])
-    products = merged_products(spark, tables_dir).select(F.monotonically_increasing_id().alias("id"), "specs").checkpoint()
+    names = spec_fields(D.display_spec(spark, tables_dir).pack)
+    products = merged_products(spark, tables_dir).select("specs").checkpoint()
     enough = max(least, least_share * products.count())
-    items = products.select("id", F.explode("specs").alias("field", "value"))
-    frequent = items.groupBy("field", "value").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= enough)
-    item = F.struct(F.array_position(order, F.col("field")).alias("at"), "field",
-                    F.when(F.col("times").isNotNull(), F.col("value")).alias("value"))
-    baskets = items.join(frequent, ["field", "value"], "left").groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("items"))
-    usable = F.filter("items", lambda i: i["value"].isNotNull())
-    text = lambda i: F.concat(i["field"], F.lit("="), i["value"])
-    single = F.transform("usable", lambda a: F.array(a))
-    pairs = F.flatten(F.transform("usable", lambda a: F.transform(
-        F.filter("usable", lambda b: b["at"] > a["at"]), lambda b: F.array(a, b))))
-    none = F.array(F.slice("usable", 1, 0))
-    cases = (baskets.withColumn("usable", usable).select("items", F.explode(F.concat(none, single, pairs)).alias("given"))
-             .select("given", F.explode(F.filter("items", lambda i: ~F.exists("given", lambda g: g["at"] == i["at"]))).alias("implied"))
-             .groupBy(F.transform("given", text).alias("given"), "implied.field", "implied.value").agg(F.count(F.lit(1)).alias("n_hold")))
-    whole = F.sum("n_hold").over(Window.partitionBy("given", "field"))
+    # Few values are frequent: at most 1 / least_share of each field.
+    frequent = (products.select(F.explode("specs").alias("field", "value")).groupBy("field", "value").count()
+                .filter(F.col("count") >= enough).orderBy("value").collect())
+    values = {n: [r["value"] for r in frequent if r["field"] == n] for n in names}
+    width = len(names)
+    wide = products.select(*[F.col("specs")[n].alias(n) for n in names]).coalesce(spark.sparkContext.defaultParallelism)
+    known = lambda i: i >= 2 * width
+    cases = (combination_counts(wide, values).select("items", F.explode("items").alias("item"), F.col("n").alias("n_hold"))
+             .select(F.array_remove("items", F.col("item")).alias("given"), "item", "n_hold")
+             .filter(F.forall("given", known)))
+    whole = F.sum("n_hold").over(Window.partitionBy("given", F.col("item") % width))
+    texts = F.from_json(F.lit(json.dumps({(i + 2) * width + c: [n, v] for c, n in enumerate(names) for i, v in enumerate(values[n])})),
+                        "map<string, array<string>>")
+    named = lambda i: F.element_at(texts, i.cast("string"))
     strong = (cases.withColumn("n", whole).withColumn("share", F.col("n_hold") / F.col("n"))
-              .filter(F.col("value").isNotNull() & (F.col("n_hold") >= enough) & (F.col("share") >= certainty))
-              .select("given", "field", "value", "n", "n_hold", "share").checkpoint())
+              .filter(known(F.col("item")) & (F.col("n_hold") >= enough) & (F.col("share") >= certainty))
+              .select(F.transform("given", lambda g: F.array_join(named(g), "=")).alias("given"), named(F.col("item"))[0].alias("field"),
+                      named(F.col("item"))[1].alias("value"), "n", "n_hold", "share").checkpoint())
     # A longer rule is redundant if a strong one is left when some of its given items are dropped.
     fewer = F.when(F.size("given") == 2, F.concat(F.array(F.slice("given", 1, 0)), F.transform("given", lambda g: F.array(g)))) \
         .when(F.size("given") == 1, F.array(F.slice("given", 1, 0))).otherwise(F.slice(F.array("given"), 1, 0))
